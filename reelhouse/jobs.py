@@ -22,6 +22,7 @@ from reelhouse.operators.extract import distinct_posters, privacy_projection as
 from reelhouse.operators.extract import row_count as count_rows
 from reelhouse.operators.film_list import not_in_single as films_not_listed
 from reelhouse.operators.film_list import upsert_films as upsert
+from reelhouse.operators.joins import materialize
 from reelhouse.operators.responses import latest_responses as latest_of
 from reelhouse.operators.responses import tagged_latest
 from reelhouse.plans.catalogue import Catalogue, build_catalogue, sold_catalogue, walk_catalogue
@@ -86,7 +87,7 @@ def _flagged(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
     return batch, merge.merge_flagged(_dw(spark, d), batch, today_utc(), film_dates=catalogue.film_dates())
 
 
-def _load_tables(spark: SparkSession, d: str, label: str) -> LoadTables:
+def run_tables(spark: SparkSession, d: str, label: str) -> LoadTables:
     return LoadTables.under(
         spark,
         files.new_run_folder(spark, label),
@@ -383,7 +384,7 @@ def upsert_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_film_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship load, published into a fresh copy of the warehouse's version folder."""
-    return run_sales_by_film(spark, _load_tables(spark, data_dir, "sales_by_film_load"))
+    return run_sales_by_film(spark, run_tables(spark, data_dir, "sales_by_film_load"))
 
 
 def film_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +406,7 @@ def film_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table read back right after this run's stage replaced it."""
-    stage_table = _load_tables(spark, data_dir, "stage_overwrite").stage
+    stage_table = run_tables(spark, data_dir, "stage_overwrite").stage
     stage, _ = _stage(spark, data_dir)
     stage_table.publish(stage)
     return stage_table.read()
@@ -413,7 +414,7 @@ def stage_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged warehouse as a reader sees it after publishing it as a new version."""
-    tables = _load_tables(spark, data_dir, "publish_snapshot")
+    tables = run_tables(spark, data_dir, "publish_snapshot")
     batch, catalogue = _batch(spark, data_dir)
     merged = merge.warehouse_merge(tables.warehouse.read(), batch, today_utc(), film_dates=catalogue.film_dates())
     tables.warehouse.publish(merged)
@@ -446,7 +447,7 @@ def streaming_film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sale counts per film URL from a stream over the sales source."""
     run = files.new_run_folder(spark, "streaming_film_counts")
     ships = cat.ship_listings(walk_catalogue(spark, _pages(spark, data_dir)))
-    memberships = streams.film_memberships(ships).checkpoint()
+    memberships = materialize(streams.film_memberships(ships))
     counts = VersionedTable(spark, f"{run}/film_counts", _counts_schema())
     query = streams.streaming_film_counts(_sales_stream(spark, data_dir), memberships, _documents(spark, data_dir), counts, f"{run}/checkpoint")
     streams.run_available(query)
@@ -467,7 +468,7 @@ def _counts_schema():
 
 def streaming_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after a stream of sales was merged into it batch by batch."""
-    tables = _load_tables(spark, data_dir, "streaming_merge")
+    tables = run_tables(spark, data_dir, "streaming_merge")
     catalogue = _catalogue(spark, data_dir)
     query = streams.streaming_merge(
         _sales_stream(spark, data_dir),

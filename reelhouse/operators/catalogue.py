@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.guards import fail_if
 from reelhouse.functions.jsonish import has_keys, json_array_of_objects, json_object, json_strings
+from reelhouse.operators.joins import materialize
 
 
 def page_nodes(latest_pages: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str) ->
     levels = max(1, n_pages.bit_length())
 
     good = nodes.where(F.col("is_object") & F.col("has_keys") & F.col("next_url").isNotNull())
-    jumps = [good.select(F.col("url").alias("src"), F.col("next_url").alias("dst")).checkpoint()]
+    jumps = [materialize(good.select(F.col("url").alias("src"), F.col("next_url").alias("dst")))]
     for _ in range(1, levels):
         prev = jumps[-1]
         a, b = prev.alias("a"), prev.alias("b")
-        jumps.append(a.join(b, F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst").checkpoint())
+        jumps.append(materialize(a.join(b, F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst")))
 
     reached = spark.createDataFrame([(start_url, 0)], "url string, offset long")
     for level in reversed(range(levels)):

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.sources.files import workspace
+
 # Dimension tables up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 500_000
 
@@ -24,6 +26,7 @@ SALTS = 64
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store a small, reused intermediate table in the checkpoint folder and cut its lineage."""
+    workspace(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

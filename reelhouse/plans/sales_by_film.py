@@ -137,3 +137,21 @@ def sales_by_film_load(
     if staged_version is not None:
         tables.stage.remove_version(staged_version.path)
     return tables.warehouse.read()
+
+
+def restart_load(
+    spark: SparkSession,
+    tables: LoadTables,
+    load_date: dt.date,
+    on_unmatched: str = "drop",
+    start_url: str = schemas.CATALOGUE_START_URL,
+) -> DataFrame:
+    """Rerun a load that stopped or failed part way, with the stopped run's ``load_date``.
+
+    Nothing the stopped run left behind is read: the warehouse is read from its
+    last complete version, this run's stage is published over any leftover
+    stage, and the new version takes a number after every leftover folder, so
+    partly written folders stay invisible. The result equals one uninterrupted
+    load from the last published version.
+    """
+    return sales_by_film_load(spark, tables, load_date, on_unmatched, start_url)

@@ -6,6 +6,7 @@ a local folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,11 +50,22 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder of the cluster for intermediate tables: the session's checkpoint folder."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
+    """The shared folder of the cluster for intermediate tables: the session's checkpoint folder.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    reaches. A session in local mode without one gets a fresh folder of its
+    own machine, since there all tasks share that machine.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
