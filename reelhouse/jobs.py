@@ -73,8 +73,9 @@ def _catalogue(spark: SparkSession, d: str, validate_dates: bool = True) -> Cata
 
 
 def _stage(spark: SparkSession, d: str) -> tuple[DataFrame, Catalogue]:
+    """The stage, stored once in the checkpoint folder: the merge steps all read it."""
     catalogue = _catalogue(spark, d)
-    return stage_sales(extract_of(_sales(spark, d)), catalogue.films), catalogue
+    return materialize(stage_sales(extract_of(_sales(spark, d)), catalogue.films)), catalogue
 
 
 def _batch(spark: SparkSession, d: str) -> tuple[DataFrame, Catalogue]:

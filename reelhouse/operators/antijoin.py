@@ -43,17 +43,20 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     left_patterns = patterns_present(left, keys)
     right_patterns = patterns_present(right, keys)
     tagged_right = right.select(*keys, null_pattern(keys).alias("_p"))
+    blockers: dict[tuple[int, tuple[str, ...]], DataFrame] = {}
     parts = []
     for lp in left_patterns:
         part = left.where(null_pattern(keys) == lp)
         blocked = False
         for rp in right_patterns:
-            cols = [k for i, k in enumerate(keys) if not (lp >> i) & 1 and not (rp >> i) & 1]
+            cols = tuple(k for i, k in enumerate(keys) if not (lp >> i) & 1 and not (rp >> i) & 1)
             if not cols:
                 blocked = True
                 break
-            blockers = tagged_right.where(F.col("_p") == rp).select(*cols).distinct()
-            part = part.join(blockers, cols, "left_anti")
+            # One blocker table per (pattern, columns): branches that share it share its shuffle.
+            if (rp, cols) not in blockers:
+                blockers[(rp, cols)] = tagged_right.where(F.col("_p") == rp).select(*cols).distinct()
+            part = part.join(blockers[(rp, cols)], list(cols), "left_anti")
         if not blocked:
             parts.append(part.select(*left.columns))
     if not parts:

@@ -10,12 +10,15 @@ responses; nothing but the number of pages reaches the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.guards import fail_if
 from reelhouse.functions.jsonish import has_keys, json_array_of_objects, json_object, json_strings
-from reelhouse.operators.joins import materialize
+from reelhouse.operators.joins import BROADCAST_ROWS, bounded_broadcast, materialize
+from reelhouse.schemas import CATALOGUE_PAGE_PREFIX
 
 
 def page_nodes(latest_pages: DataFrame) -> DataFrame:
@@ -36,30 +39,47 @@ def page_nodes(latest_pages: DataFrame) -> DataFrame:
     )
 
 
-def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str) -> DataFrame:
-    """The pages reached from ``start_url`` by following ``next``, with their 1-based position.
+def _numbered_chain(nodes: DataFrame, start_url: str, prefix: str | None) -> DataFrame | None:
+    """The walk, when the pages link to one another in page-number order; else None.
 
-    Columns: position, url, next_url, n_ships and results (the page's JSON
-    array text). The walk fails when a reached page has no response, a final
-    status other than 200, a body that is not an object with ``next`` and
-    ``results``, or when a page is reached twice. The successor tables are
-    checkpointed so that each doubling step reads a small stored table rather
-    than a plan that doubles in size.
+    Most catalogues number their pages and link page p to page p + 1. That
+    guess is checked exactly with two aggregates over the stored pages: the
+    first page whose ``next`` is null is L, and pages 1 to L must all exist,
+    be valid, and link p to p + 1. Then following the links from page 1 visits
+    exactly pages 1, 2, ..., L, and no pointer jumping is needed.
     """
-    nodes = page_nodes(latest_pages)
-    n_pages = nodes.count()
+    if prefix is None or start_url != f"{prefix}1":
+        return None
+    number = F.regexp_extract(F.col("url"), "^" + re.escape(prefix) + "([1-9][0-9]{0,17})$", 1)
+    numbered = nodes.withColumn("p", F.when(number != "", number.cast("long")))
+    ok = F.col("is_object") & F.col("has_keys") & F.col("n_ships").isNotNull()
+    last = numbered.where(ok & F.col("next_url").isNull()).agg(F.min("p").alias("last")).first()["last"]
+    if last is None:
+        return None
+    expected = F.concat(F.lit(prefix), (F.col("p") + 1).cast("string"))
+    linked = ok & ((F.col("p") == last) | (F.col("next_url") == expected))
+    span = numbered.where(F.col("p").between(1, last))
+    check = span.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(linked, 0).otherwise(1)).alias("bad")).first()
+    if check["n"] != last or check["bad"]:
+        return None
+    return span.select("url", (F.col("p") - 1).alias("offset"))
+
+
+def _jumped_chain(spark: SparkSession, nodes: DataFrame, n_pages: int, start_url: str) -> DataFrame:
+    """The (url, offset) pairs reached from ``start_url``, by pointer jumping over the links."""
     levels = max(1, n_pages.bit_length())
-
+    # Every successor table has at most one row per page, so the page count bounds them all.
+    small = F.broadcast if n_pages <= BROADCAST_ROWS else (lambda df: df)
     good = nodes.where(F.col("is_object") & F.col("has_keys") & F.col("next_url").isNotNull())
     jumps = [materialize(good.select(F.col("url").alias("src"), F.col("next_url").alias("dst")))]
     for _ in range(1, levels):
         prev = jumps[-1]
-        a, b = prev.alias("a"), prev.alias("b")
+        a, b = prev.alias("a"), small(prev).alias("b")
         jumps.append(materialize(a.join(b, F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst")))
 
     reached = spark.createDataFrame([(start_url, 0)], "url string, offset long")
     for level in reversed(range(levels)):
-        step = jumps[level]
+        step = small(jumps[level])
         here = F.struct(F.col("url"), F.col("offset"))
         there = F.when(F.col("dst").isNotNull(), F.struct(F.col("dst").alias("url"), (F.col("offset") + (1 << level)).alias("offset")))
         reached = (
@@ -67,8 +87,28 @@ def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str) ->
             .select(F.explode(F.array_compact(F.array(here, there))).alias("r"))
             .select("r.url", "r.offset")
         )
+    return reached
+
+
+def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str, page_prefix: str | None = CATALOGUE_PAGE_PREFIX) -> DataFrame:
+    """The pages reached from ``start_url`` by following ``next``, with their 1-based position.
 
-    walked = reached.join(nodes.withColumn("present", F.lit(True)), "url", "left")
+    Columns: position, url, next_url, n_ships and results (the page's JSON
+    array text). The walk fails when a reached page has no response, a final
+    status other than 200, a body that is not an object with ``next`` and
+    ``results``, or when a page is reached twice. Pages numbered and linked in
+    order take a fast path; any other chain is ranked by pointer jumping,
+    whose successor tables are stored so that each doubling step reads a small
+    stored table rather than a plan that doubles in size.
+    """
+    nodes = materialize(page_nodes(latest_pages))
+    n_pages = nodes.count()
+    small = F.broadcast if n_pages <= BROADCAST_ROWS else (lambda df: df)
+    reached = _numbered_chain(nodes, start_url, page_prefix)
+    if reached is None:
+        reached = _jumped_chain(spark, nodes, n_pages, start_url)
+
+    walked = reached.join(small(nodes.withColumn("present", F.lit(True))), "url", "left")
     walked = fail_if(
         walked,
         [
@@ -119,14 +159,28 @@ def ship_listings(walked: DataFrame) -> DataFrame:
     return items.drop("complete")
 
 
+def sold_names(ships: DataFrame, posters: DataFrame) -> DataFrame:
+    """The distinct ship names that some poster names (NULL equals NULL).
+
+    The catalogue's names are few next to the sales, so the sales' posters
+    are semi-joined against the broadcast names before the distinct: the
+    aggregate only ever holds catalogue names, however many sales and junk
+    posters there are.
+    """
+    names = bounded_broadcast(materialize(ships.select(F.col("name").alias("ship_name")).distinct()))
+    hits = posters.select("poster_content").join(names, F.col("poster_content").eqNullSafe(F.col("ship_name")), "left_semi")
+    return hits.distinct()
+
+
 def sold_ships(ships: DataFrame, posters: DataFrame) -> DataFrame:
     """Catalogue listings whose name equals a sold poster exactly (NULL equals NULL).
 
-    ``posters`` holds one column ``poster_content``; it is a distinct list of
-    names, so the semi join keeps each listing once. A kept ship whose films
-    are JSON null fails the job.
+    ``posters`` has a column ``poster_content`` (the sales themselves or a
+    distinct list). A listing is kept once however many sales name it. A
+    kept ship whose films are JSON null fails the job.
     """
-    kept = ships.join(posters, ships["name"].eqNullSafe(posters["poster_content"]), "left_semi")
+    names = bounded_broadcast(materialize(sold_names(ships, posters)))
+    kept = ships.join(names, ships["name"].eqNullSafe(names["poster_content"]), "left_semi")
     kept = fail_if(
         kept,
         [(F.col("films").isNull(), F.concat(F.lit("sold ship lists films null: "), F.coalesce(F.col("name"), F.lit("NULL"))))],

@@ -59,7 +59,7 @@ def sold_catalogue(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Walk the pages and keep the listings some sale names: (walk, ships, sold)."""
     walk = walk_catalogue(spark, page_log, start_url)
-    ships = materialize(ship_listings(walk))
+    ships = ship_listings(walk)
     sold = materialize(sold_ships(ships, posters))
     return walk, ships, sold
 
@@ -79,7 +79,7 @@ def build_catalogue(
     is not a yyyy-MM-dd date.
     """
     walk, ships, sold = sold_catalogue(spark, posters, page_log, start_url)
-    pairs = materialize(ship_film_pairs(sold))
+    pairs = ship_film_pairs(sold)
     if pairs.isEmpty():
         raise NoFilmFound("no sold poster's ship lists any film")
     lookup = materialize(film_lookup(film_urls(pairs), latest_responses(doc_log)))
