@@ -228,6 +228,17 @@ def stale_film_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.stale_film_dates(_dw(spark, data_dir), catalogue.lookup)
 
 
+def unmatched_poster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poster the load sets aside: reason, distinct sales and customers."""
+    walk = walk_catalogue(spark, _pages(spark, data_dir))
+    return diagnostics.unmatched_poster_summary(unmatched_sales(extract_of(_sales(spark, data_dir)), cat.ship_listings(walk)))
+
+
+def customer_release_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: films, posters and the span of release dates bought."""
+    return summaries.customer_release_span(_dw(spark, data_dir))
+
+
 def orphan_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse rows whose customer no longer has a sale of that poster."""
     return diagnostics.orphan_target_rows(_dw(spark, data_dir), _sales(spark, data_dir))

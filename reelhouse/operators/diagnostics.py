@@ -150,3 +150,16 @@ def null_key_blockers(dw: DataFrame, batch: DataFrame) -> DataFrame:
     return joined.select(
         *[blockers[c] for c in WAREHOUSE_COLUMNS], F.coalesce(per_key["n_blocked"], F.lit(0)).cast("long").alias("n_blocked")
     )
+
+
+def unmatched_poster_summary(quarantined: DataFrame) -> DataFrame:
+    """Per poster the load sets aside: why, how many distinct sales and how many customers.
+
+    Non-starship posters, names in another case or with trailing blanks and
+    ships that list no film each show up as one line, so a data team can see
+    what the load drops and fix the names that should have matched.
+    """
+    return quarantined.groupBy("poster_content", "reason").agg(
+        F.count(F.lit(1)).cast("long").alias("n_sales"),
+        F.countDistinct("cust_id").cast("long").alias("n_customers"),
+    )

@@ -88,3 +88,22 @@ def approx_price_quantiles(dw: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         .agg(F.count(F.lit(1)).cast("long").alias("n_prices"), q.alias("q"))
         .select("film_name", "n_prices", F.col("q")[0].alias("median_price"), F.col("q")[1].alias("p90_price"))
     )
+
+
+def customer_release_span(dw: DataFrame) -> DataFrame:
+    """Per customer: films and posters bought and the span of their films' release dates.
+
+    The span of release dates per buyer is the warehouse's view of the
+    question it was built for: how purchases relate to when films were made.
+    """
+    return (
+        dw.where(F.col("cust_id").isNotNull())
+        .groupBy("cust_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_rows"),
+            F.countDistinct("film_name").cast("long").alias("n_films"),
+            F.countDistinct("poster_content").cast("long").alias("n_posters"),
+            F.min("date_filmed").alias("first_release"),
+            F.max("date_filmed").alias("last_release"),
+        )
+    )

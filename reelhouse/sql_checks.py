@@ -314,6 +314,17 @@ FROM extract e WHERE NOT EXISTS (
   SELECT 1 FROM ships s WHERE s.name IS NOT DISTINCT FROM e.poster_content AND len(s.films) > 0)
 """
 
+UNMATCHED_POSTER_SUMMARY_SQL = f"""
+SELECT poster_content, reason, count(*) AS n_sales, count(DISTINCT cust_id) AS n_customers
+FROM ({UNMATCHED_SALES_QUARANTINE_SQL}) GROUP BY poster_content, reason
+"""
+
+CUSTOMER_RELEASE_SPAN_SQL = """
+SELECT cust_id, count(*) AS n_rows, count(DISTINCT film_name) AS n_films, count(DISTINCT poster_content) AS n_posters,
+       min(date_filmed) AS first_release, max(date_filmed) AS last_release
+FROM film_sales_dw WHERE cust_id IS NOT NULL GROUP BY cust_id
+"""
+
 NOT_IN_SINGLE_SQL = _CAT + """
 SELECT l.film_url, l.film_name, l.release_date FROM lookup l
 WHERE (l.film_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM film_register r WHERE r.film_name = l.film_name)
@@ -433,6 +444,8 @@ BY_QUERY = {
     "orphan_target_rows": ORPHAN_TARGET_ROWS_SQL,
     "null_key_blockers": NULL_KEY_BLOCKERS_SQL,
     "unmatched_sales_quarantine": UNMATCHED_SALES_QUARANTINE_SQL,
+    "unmatched_poster_summary": UNMATCHED_POSTER_SUMMARY_SQL,
+    "customer_release_span": CUSTOMER_RELEASE_SPAN_SQL,
     "not_in_single": NOT_IN_SINGLE_SQL,
     "upsert_films": UPSERT_FILMS_SQL,
     "film_catalog_load": FILM_CATALOG_LOAD_SQL,
