@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.guards import fail_if
@@ -105,8 +105,9 @@ def version_choices(batch: DataFrame) -> DataFrame:
 
     Within one version the row with the greatest price, then sales_rep, then
     promo_code wins, NULLs last. The batch is first reduced to one row per
-    (key, version), which also bounds how many rows any one key holds in the
-    later join to the number of its distinct versions.
+    (key, version) with an aggregate that combines before the shuffle, so
+    many copies of one sale cost nothing; a key then holds one row per
+    distinct sale date, and one window over the key takes the top two.
     """
     usable = batch.where(
         F.col("film_name").isNotNull()
@@ -117,15 +118,15 @@ def version_choices(batch: DataFrame) -> DataFrame:
     per_version = usable.groupBy(*KEY, "source_timestamp").agg(
         F.max(F.struct("price", "sales_rep", "promo_code")).alias("pick")
     )
-    ranked = F.struct(F.col("source_timestamp").alias("version"), "pick")
-    top = per_version.groupBy(*KEY).agg(F.max(ranked).alias("first"))
-    second = (
-        per_version.join(top, KEY)
-        .where(F.col("source_timestamp") < F.col("first.version"))
-        .groupBy(*KEY)
-        .agg(F.max(ranked).alias("second"))
+    newest_first = Window.partitionBy(*KEY).orderBy(F.col("source_timestamp").desc())
+    candidate = F.struct(F.col("source_timestamp").alias("version"), "pick")
+    ranked = per_version.select(
+        *KEY,
+        candidate.alias("first"),
+        F.lead(candidate).over(newest_first).alias("second"),
+        F.row_number().over(newest_first).alias("rank"),
     )
-    return top.join(second, KEY, "left")
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
 def refresh_on_version(rows: DataFrame, batch: DataFrame, load_date, flagged: bool = False) -> DataFrame:
