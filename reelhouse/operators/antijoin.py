@@ -19,8 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import bounded_broadcast, materialize
-
 
 def null_pattern(keys: Sequence[str]) -> Column:
     """A bit mask of which key columns are NULL (bit i for keys[i])."""
@@ -56,13 +54,11 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
                 blocked = True
                 break
             # One blocker table per (pattern, columns): branches that share it share its shuffle.
+            # Adaptive execution broadcasts a blocker table when its measured size is
+            # small (partial keys such as film and poster usually are) and otherwise
+            # keeps the sort-merge join, splitting partitions that a hot key inflates.
             if (rp, cols) not in blockers:
-                table = tagged_right.where(F.col("_p") == rp).select(*cols).distinct()
-                if len(cols) < len(keys):
-                    # A partial key (say film and poster) has few values but hot ones; its
-                    # distinct values are stored, counted and broadcast when under the bound.
-                    table = bounded_broadcast(materialize(table))
-                blockers[(rp, cols)] = table
+                blockers[(rp, cols)] = tagged_right.where(F.col("_p") == rp).select(*cols).distinct()
             part = part.join(blockers[(rp, cols)], list(cols), "left_anti")
         if not blocked:
             parts.append(part.select(*left.columns))
