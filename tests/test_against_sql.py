@@ -14,7 +14,7 @@ WALKS = {
     "refresh_on_version", "warehouse_merge", "sales_by_film_load", "publish_snapshot", "streaming_merge",
     "load_counts", "load_change_log", "changed_rows", "check_not_null", "version_conflicts",
     "stale_film_dates", "null_key_blockers", "unmatched_sales_quarantine", "not_in_single",
-    "upsert_films", "film_catalog_load", "streaming_film_counts",
+    "upsert_films", "film_catalog_load", "streaming_film_counts", "unmatched_poster_summary",
 }
 
 
