@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def trimmed_length(value: Column) -> Column:
     """Length in Unicode characters after removing trailing blanks, as a varchar limit counts it."""
-    return F.length(F.regexp_replace(value, " +$", ""))
+    return F.length(F.rtrim(value))
 
 
 def cut_trailing_blanks(value: Column, limit: int) -> Column:

@@ -1,11 +1,12 @@
 """The paged starship catalogue and the film documents, as Spark tables.
 
 The catalogue is a chain of JSON pages linked by ``next``. Walking it one
-page at a time is a sequential pointer chase, so the walk here ranks the
-chain with pointer jumping: it builds the 2^k-th successor of every page in
-O(log n) joins, then expands the positions reached from the first page, one
-bit of the position per join. All of it runs as Spark joins over the landed
-responses; nothing but the number of pages reaches the driver.
+page at a time is a sequential pointer chase. When the pages are numbered
+and linked in order, one aggregate proves the chain; otherwise the walk ranks
+the chain with pointer jumping: it builds the 2^k-th successor of every page
+in O(log n) joins, then expands the positions reached from the first page,
+one bit of the position per join. All of it runs as Spark jobs over the
+landed responses; only counts and page numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -39,30 +40,37 @@ def page_nodes(latest_pages: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_chain(nodes: DataFrame, start_url: str, prefix: str | None) -> DataFrame | None:
-    """The walk, when the pages link to one another in page-number order; else None.
+def _numbered_chain(nodes: DataFrame, start_url: str, prefix: str | None) -> tuple[int, DataFrame | None]:
+    """The page count, and the walk when the pages link to one another in page-number order.
 
     Most catalogues number their pages and link page p to page p + 1. That
-    guess is checked exactly with two aggregates over the stored pages: the
-    first page whose ``next`` is null is L, and pages 1 to L must all exist,
-    be valid, and link p to p + 1. Then following the links from page 1 visits
-    exactly pages 1, 2, ..., L, and no pointer jumping is needed.
+    guess is checked exactly with one aggregate over the stored pages: the
+    page numbers present must be 1, 2, ..., max without a gap, the first page
+    whose ``next`` is null is L, and no page before L may be invalid or link
+    elsewhere. Then following the links from page 1 visits exactly pages 1 to
+    L, and no pointer jumping is needed. The walk is None when the guess fails.
     """
     if prefix is None or start_url != f"{prefix}1":
-        return None
+        return nodes.count(), None
     number = F.regexp_extract(F.col("url"), "^" + re.escape(prefix) + "([1-9][0-9]{0,17})$", 1)
     numbered = nodes.withColumn("p", F.when(number != "", number.cast("long")))
     ok = F.col("is_object") & F.col("has_keys") & F.col("n_ships").isNotNull()
-    last = numbered.where(ok & F.col("next_url").isNull()).agg(F.min("p").alias("last")).first()["last"]
-    if last is None:
-        return None
     expected = F.concat(F.lit(prefix), (F.col("p") + 1).cast("string"))
-    linked = ok & ((F.col("p") == last) | (F.col("next_url") == expected))
-    span = numbered.where(F.col("p").between(1, last))
-    check = span.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(linked, 0).otherwise(1)).alias("bad")).first()
-    if check["n"] != last or check["bad"]:
-        return None
-    return span.select("url", (F.col("p") - 1).alias("offset"))
+    end = ok & F.col("next_url").isNull()
+    breaks = F.col("p").isNotNull() & ~end & ~(ok & (F.col("next_url") == expected))
+    facts = numbered.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("p").alias("numbered"),
+        F.min("p").alias("lo"),
+        F.max("p").alias("hi"),
+        F.min(F.when(end, F.col("p"))).alias("last"),
+        F.min(F.when(breaks, F.col("p"))).alias("first_break"),
+    ).first()
+    last = facts["last"]
+    contiguous = facts["numbered"] > 0 and facts["lo"] == 1 and facts["hi"] == facts["numbered"]
+    if last is None or not contiguous or (facts["first_break"] is not None and facts["first_break"] < last):
+        return facts["n"], None
+    return facts["n"], numbered.where(F.col("p").between(1, last)).select("url", (F.col("p") - 1).alias("offset"))
 
 
 def _jumped_chain(spark: SparkSession, nodes: DataFrame, n_pages: int, start_url: str) -> DataFrame:
@@ -102,9 +110,8 @@ def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str, pag
     stored table rather than a plan that doubles in size.
     """
     nodes = materialize(page_nodes(latest_pages))
-    n_pages = nodes.count()
+    n_pages, reached = _numbered_chain(nodes, start_url, page_prefix)
     small = F.broadcast if n_pages <= BROADCAST_ROWS else (lambda df: df)
-    reached = _numbered_chain(nodes, start_url, page_prefix)
     if reached is None:
         reached = _jumped_chain(spark, nodes, n_pages, start_url)
 

@@ -115,13 +115,10 @@ def version_choices(batch: DataFrame) -> DataFrame:
         & F.col("cust_id").isNotNull()
         & F.col("source_timestamp").isNotNull()
     )
-    # The extract is distinct, so a (key, version) holds only sales that differ in price,
-    # rep or promo code on one day: one shuffle by key serves the aggregate, the window
-    # and the join that follows, and no key holds more rows than it has sale dates.
-    per_version = (
-        usable.repartition(*KEY)
-        .groupBy(*KEY, "source_timestamp")
-        .agg(F.max(F.struct("price", "sales_rep", "promo_code")).alias("pick"))
+    # Combining per task before the shuffle keeps a (key, version) that holds many copies
+    # cheap; after it no key holds more rows than it has sale dates, which bounds the window.
+    per_version = usable.groupBy(*KEY, "source_timestamp").agg(
+        F.max(F.struct("price", "sales_rep", "promo_code")).alias("pick")
     )
     newest_first = Window.partitionBy(*KEY).orderBy(F.col("source_timestamp").desc())
     candidate = F.struct(F.col("source_timestamp").alias("version"), "pick")
