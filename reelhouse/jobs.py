@@ -72,14 +72,15 @@ def _catalogue(spark: SparkSession, d: str, validate_dates: bool = True) -> Cata
     return build_catalogue(spark, distinct_posters(_sales(spark, d)), _pages(spark, d), _docs(spark, d), validate_dates=validate_dates)
 
 
-def _stage(spark: SparkSession, d: str) -> tuple[DataFrame, Catalogue]:
-    """The stage, stored once in the checkpoint folder: the merge steps all read it."""
+def _stage(spark: SparkSession, d: str, stored: bool = False) -> tuple[DataFrame, Catalogue]:
+    """The stage; ``stored`` keeps it in the checkpoint folder for queries that read it in several jobs."""
     catalogue = _catalogue(spark, d)
-    return materialize(stage_sales(extract_of(_sales(spark, d)), catalogue.films)), catalogue
+    stage = stage_sales(extract_of(_sales(spark, d)), catalogue.films, films_rows=catalogue.n_pairs)
+    return (materialize(stage) if stored else stage), catalogue
 
 
-def _batch(spark: SparkSession, d: str) -> tuple[DataFrame, Catalogue]:
-    stage, catalogue = _stage(spark, d)
+def _batch(spark: SparkSession, d: str, stored: bool = True) -> tuple[DataFrame, Catalogue]:
+    stage, catalogue = _stage(spark, d, stored)
     return to_batch(stage), catalogue
 
 
@@ -213,7 +214,7 @@ def duplicate_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch keys that arrive with more than one version."""
-    batch, _ = _batch(spark, data_dir)
+    batch, _ = _batch(spark, data_dir, stored=False)
     return diagnostics.version_conflicts(batch)
 
 
@@ -298,7 +299,7 @@ def outer_join_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relevant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage rows that have a film, in the warehouse's names and types."""
-    batch, _ = _batch(spark, data_dir)
+    batch, _ = _batch(spark, data_dir, stored=False)
     return batch
 
 
@@ -358,7 +359,7 @@ def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_film_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's distinct (release date, film) pairs."""
-    batch, _ = _batch(spark, data_dir)
+    batch, _ = _batch(spark, data_dir, stored=False)
     return merge.distinct_film_dates(batch)
 
 
@@ -489,6 +490,7 @@ def streaming_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         today_utc(),
         f"{tables.warehouse.root}-checkpoint",
         film_dates=catalogue.film_dates(),
+        films_rows=catalogue.n_pairs,
     )
     streams.run_available(query)
     return tables.warehouse.read()

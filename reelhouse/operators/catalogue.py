@@ -166,7 +166,7 @@ def ship_listings(walked: DataFrame) -> DataFrame:
     return items.drop("complete")
 
 
-def sold_names(ships: DataFrame, posters: DataFrame) -> DataFrame:
+def sold_names(ships: DataFrame, posters: DataFrame, listings: int | None = None) -> DataFrame:
     """The distinct ship names that some poster names (NULL equals NULL).
 
     The catalogue's names are few next to the sales, so the sales' posters
@@ -174,19 +174,22 @@ def sold_names(ships: DataFrame, posters: DataFrame) -> DataFrame:
     aggregate only ever holds catalogue names, however many sales and junk
     posters there are.
     """
-    names = bounded_broadcast(materialize(ships.select(F.col("name").alias("ship_name")).distinct()))
+    names = ships.select(F.col("name").alias("ship_name")).distinct()
+    names = bounded_broadcast(names if listings is not None else materialize(names), known_rows=listings)
     hits = posters.select("poster_content").join(names, F.col("poster_content").eqNullSafe(F.col("ship_name")), "left_semi")
     return hits.distinct()
 
 
-def sold_ships(ships: DataFrame, posters: DataFrame) -> DataFrame:
+def sold_ships(ships: DataFrame, posters: DataFrame, listings: int | None = None) -> DataFrame:
     """Catalogue listings whose name equals a sold poster exactly (NULL equals NULL).
 
     ``posters`` has a column ``poster_content`` (the sales themselves or a
     distinct list). A listing is kept once however many sales name it. A
-    kept ship whose films are JSON null fails the job.
+    kept ship whose films are JSON null fails the job. ``listings``, when
+    given, bounds the number of listings and so of the names to broadcast.
     """
-    names = bounded_broadcast(materialize(sold_names(ships, posters)))
+    sold = sold_names(ships, posters, listings)
+    names = bounded_broadcast(sold if listings is not None else materialize(sold), known_rows=listings)
     kept = ships.join(names, ships["name"].eqNullSafe(names["poster_content"]), "left_semi")
     kept = fail_if(
         kept,

@@ -10,24 +10,25 @@ from reelhouse.operators.joins import BROADCAST_ROWS, bounded_broadcast, join_di
 from reelhouse.schemas import EXTRACT_COLUMNS
 
 
-def film_pairs(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
+def film_pairs(pairs: DataFrame, lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """Each ship and film URL pair with its film's title and release date text.
 
     The lookup holds exactly the pairs' URLs and fails on any missing
     document, so the outer join of the two is an inner join; the lookup has
     one row per film document and is broadcast after a size check.
     """
-    return pairs.join(bounded_broadcast(lookup), "film_url", "inner").select(
+    return pairs.join(bounded_broadcast(lookup, known_rows=lookup_rows), "film_url", "inner").select(
         "film_url", "ship_names", "release_date", "film_name"
     )
 
 
-def stage_sales(extract: DataFrame, films: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def stage_sales(extract: DataFrame, films: DataFrame, max_rows: int = BROADCAST_ROWS, films_rows: int | None = None) -> DataFrame:
     """Each distinct sale once per film of its poster's ship; sales with no film keep NULL film columns.
 
     Every film pair belongs to a ship some sale names, so the outer join
     equals a left join from the sales. The pairs are a catalogue-sized
-    dimension, joined without shuffling the sales on the poster.
+    dimension, joined without shuffling the sales on the poster;
+    ``films_rows`` is its row count when already known.
     """
     joined = join_dimension(
         extract,
@@ -36,6 +37,7 @@ def stage_sales(extract: DataFrame, films: DataFrame, max_rows: int = BROADCAST_
         "left",
         max_rows=max_rows,
         fact_columns=list(EXTRACT_COLUMNS),
+        dim_rows=films_rows,
     )
     return joined.select(
         "film_url",

@@ -30,14 +30,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; ``df`` should be materialized first."""
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    ``known_rows`` is an upper bound on the rows already established (say, the
+    count of the table ``df`` was derived from); without it ``df`` is counted,
+    so it should be materialized first.
+    """
+    if known_rows is not None:
+        return known_rows <= max_rows
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its checked row count is under ``max_rows``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, known_rows) else df
 
 
 def join_dimension(
@@ -48,14 +55,16 @@ def join_dimension(
     max_rows: int = BROADCAST_ROWS,
     salts: int = SALTS,
     fact_columns: Sequence[str] | None = None,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` with ``dim`` on ``condition(fact, dim)`` without a hot-key shuffle.
 
     ``how`` is a join type that keeps fact rows on the left (inner, left,
     left_semi, left_anti). Under ``max_rows`` the dimension is broadcast;
-    otherwise both sides are salted on the join.
+    otherwise both sides are salted on the join. ``dim_rows`` is a known
+    bound on the dimension's rows, which saves counting it.
     """
-    if fits_broadcast(dim, max_rows):
+    if fits_broadcast(dim, max_rows, dim_rows):
         return fact.join(F.broadcast(dim), condition(fact, dim), how)
     cols = list(fact_columns or fact.columns)
     salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))

@@ -104,7 +104,7 @@ def prepare_load(
     catalogue = build_catalogue(
         spark, distinct_posters(sales), read_fetch_log(spark, tables.ship_pages), read_fetch_log(spark, tables.film_docs), start_url
     )
-    tables.stage.publish(stage_sales(distinct_extract(sales), catalogue.films))
+    tables.stage.publish(stage_sales(distinct_extract(sales), catalogue.films, films_rows=catalogue.n_pairs))
     staged = tables.stage.read()
     if on_unmatched == "drop":
         tables.quarantine.publish(quarantine_rows(staged, catalogue.ships))

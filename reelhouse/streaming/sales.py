@@ -99,7 +99,13 @@ def published_epoch(table: VersionedTable) -> int:
 
 
 def streaming_merge(
-    stream: DataFrame, films: DataFrame, warehouse: VersionedTable, load_date: dt.date, checkpoint: str, film_dates: DataFrame | None = None
+    stream: DataFrame,
+    films: DataFrame,
+    warehouse: VersionedTable,
+    load_date: dt.date,
+    checkpoint: str,
+    film_dates: DataFrame | None = None,
+    films_rows: int | None = None,
 ):
     """Merge each micro-batch of sales into the warehouse and publish one version per batch.
 
@@ -113,7 +119,7 @@ def streaming_merge(
         if epoch <= published_epoch(warehouse):
             return
         extract = privacy_projection(batch).distinct()
-        merged = warehouse_merge(warehouse.read_or_empty(), relevant_sales(stage_sales(extract, films)), load_date, film_dates)
+        merged = warehouse_merge(warehouse.read_or_empty(), relevant_sales(stage_sales(extract, films, films_rows=films_rows)), load_date, film_dates)
         warehouse.publish_marked(merged, f"{EPOCH_MARKER}{epoch}")
 
     return (
