@@ -43,6 +43,7 @@ class Catalogue:
     pairs: DataFrame  # ship and film URL pairs of the sold ships
     lookup: DataFrame  # each needed film URL with title and release date text
     films: DataFrame  # the pairs with their film's title and release date
+    n_pairs: int  # rows of pairs and of films; bounds the lookup
 
     def film_dates(self) -> DataFrame:
         """Distinct (release_date, film_name) of the needed films, dates read as yyyy-MM-dd."""
@@ -59,8 +60,9 @@ def sold_catalogue(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Walk the pages and keep the listings some sale names: (walk, ships, sold)."""
     walk = walk_catalogue(spark, page_log, start_url)
+    listings = walk.agg(F.coalesce(F.sum("n_ships"), F.lit(0)).alias("n")).first()["n"]
     ships = ship_listings(walk)
-    sold = materialize(sold_ships(ships, posters))
+    sold = materialize(sold_ships(ships, posters, listings))
     return walk, ships, sold
 
 
@@ -80,12 +82,13 @@ def build_catalogue(
     """
     walk, ships, sold = sold_catalogue(spark, posters, page_log, start_url)
     pairs = ship_film_pairs(sold)
-    if pairs.isEmpty():
+    n_pairs = pairs.count()
+    if n_pairs == 0:
         raise NoFilmFound("no sold poster's ship lists any film")
     lookup = materialize(film_lookup(film_urls(pairs), latest_responses(doc_log)))
     if validate_dates:
         bad = lookup.where(F.col("release_date").isNotNull() & iso_date(F.col("release_date")).isNull()).limit(1).collect()
         if bad:
             raise InvalidReleaseDate(f"release_date {bad[0]['release_date']!r} of {bad[0]['film_url']} is not yyyy-MM-dd")
-    films = materialize(film_pairs(pairs, lookup))
-    return Catalogue(walk, ships, sold, pairs, lookup, films)
+    films = materialize(film_pairs(pairs, lookup, lookup_rows=n_pairs))
+    return Catalogue(walk, ships, sold, pairs, lookup, films, n_pairs)
