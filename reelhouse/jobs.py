@@ -65,11 +65,11 @@ def _documents(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _sold(spark: SparkSession, d: str):
-    return sold_catalogue(spark, distinct_posters(_sales(spark, d)), _pages(spark, d))
+    return sold_catalogue(spark, _sales(spark, d), _pages(spark, d))
 
 
 def _catalogue(spark: SparkSession, d: str, validate_dates: bool = True) -> Catalogue:
-    return build_catalogue(spark, distinct_posters(_sales(spark, d)), _pages(spark, d), _docs(spark, d), validate_dates=validate_dates)
+    return build_catalogue(spark, _sales(spark, d), _pages(spark, d), _docs(spark, d), validate_dates=validate_dates)
 
 
 def _stage(spark: SparkSession, d: str, stored: bool = False) -> tuple[DataFrame, Catalogue]:
@@ -185,7 +185,7 @@ def check_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful fetches whose body is malformed or lacks a key the jobs read."""
-    return checks.check_json_keys(_pages(spark, data_dir), _docs(spark, data_dir), distinct_posters(_sales(spark, data_dir)))
+    return checks.check_json_keys(_pages(spark, data_dir), _docs(spark, data_dir), _sales(spark, data_dir))
 
 
 def check_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import schemas
-from reelhouse.operators.extract import distinct_posters
 from reelhouse.operators.film_list import upsert_films
 from reelhouse.plans.catalogue import build_catalogue
 from reelhouse.plans.sales_by_film import today_utc
@@ -31,7 +30,9 @@ def film_catalog_load(
 ) -> DataFrame:
     """Upsert the films of all sold starships into the film list and return the published list."""
     load_date = load_date or today_utc()
-    posters = distinct_posters(read_sales(spark, sales_path))
+    # Only the poster names leave the source; the sold ones are made distinct after the
+    # semi join with the catalogue's names.
+    posters = read_sales(spark, sales_path).select("poster_content")
     catalogue = build_catalogue(
         spark, posters, read_fetch_log(spark, ship_pages_path), read_fetch_log(spark, film_docs_path), start_url
     )

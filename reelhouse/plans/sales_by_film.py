@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.operators.enrich import relevant_sales, stage_sales
-from reelhouse.operators.extract import distinct_extract, distinct_posters
+from reelhouse.operators.extract import distinct_extract
 from reelhouse.operators.joins import join_dimension
 from reelhouse.operators.merge import merge_flagged
 from reelhouse.plans.catalogue import Catalogue, build_catalogue
@@ -102,7 +102,7 @@ def prepare_load(
         raise ValueError("on_unmatched must be 'drop' or 'error'")
     sales = read_sales(spark, tables.sales)
     catalogue = build_catalogue(
-        spark, distinct_posters(sales), read_fetch_log(spark, tables.ship_pages), read_fetch_log(spark, tables.film_docs), start_url
+        spark, sales, read_fetch_log(spark, tables.ship_pages), read_fetch_log(spark, tables.film_docs), start_url
     )
     tables.stage.publish(stage_sales(distinct_extract(sales), catalogue.films, films_rows=catalogue.n_pairs))
     staged = tables.stage.read()

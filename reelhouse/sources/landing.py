@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.jsonish import has_keys, json_object
 from reelhouse.operators.responses import latest_responses
+from reelhouse.sources import files
 from reelhouse.sources.tables import read_fetch_log
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -61,7 +62,13 @@ def fetch_batches(batches: Iterator[pd.DataFrame], timeout: float, retries: int,
 
 
 class HttpTransport:
-    """Fetch URLs from the live service on the executors, at most ``partitions`` requests at a time."""
+    """Fetch URLs from the live service on the executors, at most ``partitions`` requests at a time.
+
+    Its attempts are numbered from 1 in each fetch; :func:`land` moves them
+    past the attempts a URL already has in the landing log.
+    """
+
+    fresh_attempts = True
 
     def __init__(self, timeout: float = 30.0, retries: int = 3, backoff: float = 1.0, partitions: int = 8):
         self.timeout, self.retries, self.backoff, self.partitions = timeout, retries, backoff, partitions
@@ -76,6 +83,8 @@ class HttpTransport:
 class ReplayTransport:
     """Answer from a landed log: every recorded attempt of a URL; a URL never recorded gets no response."""
 
+    fresh_attempts = False
+
     def __init__(self, log: DataFrame):
         self.log = log
 
@@ -93,8 +102,19 @@ class ReplayTransport:
 
 
 def land(urls: DataFrame, transport, log_path: str) -> None:
-    """Fetch ``urls`` and append the responses to the landing log at ``log_path``, in one write."""
-    transport.fetch(urls).select(*schemas.FETCH_LOG.fieldNames()).write.mode("append").parquet(log_path)
+    """Fetch ``urls`` and append the responses to the landing log at ``log_path``, in one write.
+
+    New attempts of a URL already in the log are numbered after its last one,
+    so the greatest attempt stays the final response.
+    """
+    responses = transport.fetch(urls)
+    spark = urls.sparkSession
+    if getattr(transport, "fresh_attempts", False) and files.exists(spark, log_path):
+        prior = read_fetch_log(spark, log_path).groupBy("url").agg(F.max("attempt").alias("prior"))
+        responses = responses.join(prior, "url", "left").withColumn(
+            "attempt", (F.col("attempt") + F.coalesce(F.col("prior"), F.lit(0))).cast("int")
+        )
+    responses.select(*schemas.FETCH_LOG.fieldNames()).write.mode("append").parquet(log_path)
 
 
 def land_catalogue(

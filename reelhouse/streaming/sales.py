@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators.enrich import relevant_sales, stage_sales
 from reelhouse.operators.extract import privacy_projection
+from reelhouse.operators.joins import bounded_broadcast
 from reelhouse.operators.merge import warehouse_merge
 from reelhouse.sources import files
 from reelhouse.sources.versioned import VersionedTable
@@ -63,13 +64,15 @@ def streaming_film_counts(stream: DataFrame, memberships: DataFrame, titles: Dat
     """Keep a running count of sales per film URL; each micro-batch publishes the full counts.
 
     ``memberships`` is the fixed catalogue (ship_name, film_url), joined to
-    the stream by broadcast; ``titles`` maps film URLs to titles. The count
+    the stream by broadcast after a size check (it should be stored);
+    ``titles`` maps film URLs to titles. The count
     state lives in the checkpoint, so a restarted query never counts a file
     twice, and a replayed micro-batch publishes the same complete counts again.
     """
-    joined = stream.join(F.broadcast(memberships), stream["poster_content"].eqNullSafe(memberships["ship_name"]))
+    members = bounded_broadcast(memberships)
+    joined = stream.join(members, stream["poster_content"].eqNullSafe(members["ship_name"]))
     running = joined.groupBy("film_url").agg(F.count(F.lit(1)).cast("long").alias("n_sales"))
-    named = F.broadcast(titles.select(F.col("url").alias("film_url"), F.col("title").alias("film_name")))
+    named = bounded_broadcast(titles.select(F.col("url").alias("film_url"), F.col("title").alias("film_name")))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         counts.publish(batch.join(named, "film_url", "left").select("film_url", "film_name", "n_sales"))

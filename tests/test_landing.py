@@ -36,3 +36,28 @@ def test_documents_are_landed_once_and_unknown_urls_get_no_response(spark, tmp_p
     land(urls, ReplayTransport(recorded(spark, 3)), log_path)
     rows = read_fetch_log(spark, log_path).collect()
     assert sorted((r["url"], r["status"]) for r in rows) == [("https://elsewhere.example.test/x", None), (f"{P}1", 200)]
+
+
+class CountingTransport:
+    """Made-up transport: every URL answers 200 on its first attempt of each fetch."""
+
+    fresh_attempts = True
+
+    def fetch(self, urls):
+        from pyspark.sql import functions as F
+
+        return urls.select(
+            "url",
+            F.lit(1).alias("attempt"),
+            F.lit(200).alias("status"),
+            F.lit("{}").alias("body"),
+            F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        )
+
+
+def test_fresh_attempts_continue_the_log(spark, tmp_path):
+    log_path = str(tmp_path / "log")
+    urls = spark.createDataFrame([(f"{P}1",)], "url string")
+    land(urls, CountingTransport(), log_path)
+    land(urls, CountingTransport(), log_path)
+    assert sorted(r["attempt"] for r in read_fetch_log(spark, log_path).collect()) == [1, 2]
