@@ -199,3 +199,23 @@ def test_stage_is_dropped_after_publish(scenario):
     _, tables = scenario.load([sale()])
     assert tables.stage.current() is None
     assert not tables.stage.exists()
+
+
+def test_merging_again_changes_nothing(spark):
+    from reelhouse.operators.merge import warehouse_merge
+
+    # Made-up batch: one version per key, one date per film.
+    batch = spark.createDataFrame(
+        [
+            (HOPE, dt.date(1977, 5, 25), FALCON, Decimal("2.9"), "rep@example.com", "radio", 1, SEED_DATE),
+            (HOPE, dt.date(1977, 5, 25), FALCON, Decimal("3.0"), "rep@example.com", None, 2, SEED_DATE),
+            (EMPIRE, dt.date(1980, 5, 17), "Slave I", Decimal("4.0"), None, "web", None, None),
+        ],
+        "film_name string, date_filmed date, poster_content string, price decimal(38,18), sales_rep string, "
+        "promo_code string, cust_id bigint, source_timestamp date",
+    )
+    target = spark.createDataFrame(golden_rows(), schemas.WAREHOUSE)
+    once = warehouse_merge(target, batch, LATER_LOAD)
+    once_rows = sorted(tuple(r) for r in once.collect())
+    twice = warehouse_merge(spark.createDataFrame(once_rows, schemas.WAREHOUSE), batch, LATER_LOAD)
+    assert sorted(tuple(r) for r in twice.collect()) == once_rows
