@@ -235,6 +235,11 @@ def unmatched_poster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unmatched_poster_summary(unmatched_sales(extract_of(_sales(spark, data_dir)), cat.ship_listings(walk)))
 
 
+def film_price_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release decade: rows, films, and the average, median and spread of poster price."""
+    return summaries.film_price_by_release_decade(_dw(spark, data_dir))
+
+
 def customer_release_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: films, posters and the span of release dates bought."""
     return summaries.customer_release_span(_dw(spark, data_dir))

@@ -107,3 +107,27 @@ def customer_release_span(dw: DataFrame) -> DataFrame:
             F.max("date_filmed").alias("last_release"),
         )
     )
+
+
+def film_price_by_release_decade(dw: DataFrame) -> DataFrame:
+    """Per release decade of the films: rows, films, and the average, median and spread of price.
+
+    The decade is the release year rounded down to a multiple of ten. The
+    median comes from the same fixed-size quantile sketch as the price
+    quantiles, since a decade can hold a large share of all rows; counts,
+    average and population standard deviation are exact. Rows without a
+    release date are left out; rows without a price count as rows only.
+    """
+    price = F.col("price").cast("double")
+    return (
+        dw.where(F.col("date_filmed").isNotNull())
+        .groupBy((F.floor(F.year("date_filmed") / 10) * 10).cast("int").alias("release_decade"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_rows"),
+            F.countDistinct("film_name").cast("long").alias("n_films"),
+            F.count(price).cast("long").alias("n_priced"),
+            F.avg(price).alias("avg_price"),
+            F.percentile_approx(price, 0.5, QUANTILE_ACCURACY).alias("approx_median_price"),
+            F.stddev_pop(price).alias("stddev_price"),
+        )
+    )

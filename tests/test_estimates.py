@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from reelhouse import jobs
 from tests.conftest import duck_over
 
@@ -31,3 +33,38 @@ def test_price_quantiles_within_one_percent_of_rank(spark, medium_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks, (r["film_name"], q)
             assert min(abs(k - q * n) for k in ranks) <= max(1, math.ceil(0.01 * n)), (r["film_name"], q)
+
+
+DECADE_EXACT_SQL = """
+SELECT CAST(floor(year(date_filmed) / 10) * 10 AS INTEGER) AS decade, count(*), count(DISTINCT film_name),
+       count(price), avg(CAST(price AS DOUBLE)), stddev_pop(CAST(price AS DOUBLE))
+FROM film_sales_dw WHERE date_filmed IS NOT NULL GROUP BY 1
+"""
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_decade_summary_exact_columns_and_median_rank(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = {r["release_decade"]: r for r in jobs.film_price_by_release_decade(spark, data_dir).collect()}
+    con = duck_over(data_dir)
+    exact = {r[0]: r[1:] for r in con.execute(DECADE_EXACT_SQL).fetchall()}
+    assert set(rows) == set(exact)
+    prices = {}
+    for decade, price in con.execute(
+        "SELECT CAST(floor(year(date_filmed) / 10) * 10 AS INTEGER), CAST(price AS DOUBLE) FROM film_sales_dw"
+        " WHERE date_filmed IS NOT NULL AND price IS NOT NULL"
+    ).fetchall():
+        prices.setdefault(decade, []).append(price)
+    for decade, (n_rows, n_films, n_priced, avg, std) in exact.items():
+        r = rows[decade]
+        assert (r["n_rows"], r["n_films"], r["n_priced"]) == (n_rows, n_films, n_priced), decade
+        for got, want in ((r["avg_price"], avg), (r["stddev_price"], std)):
+            assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9), decade
+        values = sorted(prices.get(decade, []))
+        if not values:
+            assert r["approx_median_price"] is None
+            continue
+        n = len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r["approx_median_price"]]
+        assert ranks, decade
+        assert min(abs(k - 0.5 * n) for k in ranks) <= max(1, math.ceil(0.01 * n)), decade
