@@ -7,6 +7,7 @@ from reelhouse.operators.responses import latest_responses
 from reelhouse.sources.landing import ReplayTransport, land, land_catalogue
 from reelhouse.sources.tables import read_fetch_log
 
+# Catalogue addresses made up for the test.
 P = "https://pages.example.test/list/"
 
 

@@ -11,6 +11,7 @@ from reelhouse.sources.tables import SchemaMismatch, read_declared, read_sales
 from reelhouse.sources.versioned import VersionedTable
 
 # Made-up sale rows.
+# A sale made up for the test, with placeholder addresses.
 ROW = ("Millennium Falcon", 7, Decimal("2.9"), "buyer@example.com", "rep@example.com", "radio", dt.date(2021, 7, 25), 1)
 
 

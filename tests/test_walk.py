@@ -8,6 +8,7 @@ from reelhouse import schemas
 from reelhouse.operators.catalogue import walk_pages
 from reelhouse.operators.responses import latest_responses
 
+# Catalogue addresses made up for the test.
 START = "https://pages.example.test/list/1"
 
 
