@@ -29,6 +29,20 @@ def null_pattern(keys: Sequence[str]) -> Column:
     )
 
 
+def has_pattern(keys: Sequence[str], pattern: int) -> Column:
+    """True for rows whose NULL pattern is ``pattern``, as IS NULL / IS NOT NULL per key.
+
+    Written per column rather than as a comparison of :func:`null_pattern`, so
+    the predicates reach the Parquet scan, where row groups without NULLs in a
+    column are skipped for the patterns that need one.
+    """
+    return reduce(
+        lambda acc, ik: acc & (F.col(ik[1]).isNull() if (pattern >> ik[0]) & 1 else F.col(ik[1]).isNotNull()),
+        enumerate(keys),
+        F.lit(True),
+    )
+
+
 def patterns_present(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The NULL patterns occurring in ``df``: a bounded aggregate of at most 2^len(keys) rows."""
     return sorted(r[0] for r in df.select(null_pattern(keys).alias("p")).distinct().collect())
@@ -42,11 +56,10 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     keys = list(keys)
     left_patterns = patterns_present(left, keys)
     right_patterns = patterns_present(right, keys)
-    tagged_right = right.select(*keys, null_pattern(keys).alias("_p"))
     blockers: dict[tuple[int, tuple[str, ...]], DataFrame] = {}
     parts = []
     for lp in left_patterns:
-        part = left.where(null_pattern(keys) == lp)
+        part = left.where(has_pattern(keys, lp))
         blocked = False
         for rp in right_patterns:
             cols = tuple(k for i, k in enumerate(keys) if not (lp >> i) & 1 and not (rp >> i) & 1)
@@ -58,7 +71,7 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
             # small (partial keys such as film and poster usually are) and otherwise
             # keeps the sort-merge join, splitting partitions that a hot key inflates.
             if (rp, cols) not in blockers:
-                blockers[(rp, cols)] = tagged_right.where(F.col("_p") == rp).select(*cols).distinct()
+                blockers[(rp, cols)] = right.where(has_pattern(keys, rp)).select(*cols).distinct()
             part = part.join(blockers[(rp, cols)], list(cols), "left_anti")
         if not blocked:
             parts.append(part.select(*left.columns))
