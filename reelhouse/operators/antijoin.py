@@ -54,8 +54,15 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     Repeated left rows are kept; an empty right side blocks nothing.
     """
     keys = list(keys)
-    left_patterns = patterns_present(left, keys)
-    right_patterns = patterns_present(right, keys)
+    # Both sides' patterns in one bounded aggregate (at most 2 * 2^len(keys) rows).
+    found = (
+        left.select(F.lit(0).alias("side"), null_pattern(keys).alias("p"))
+        .unionByName(right.select(F.lit(1).alias("side"), null_pattern(keys).alias("p")))
+        .distinct()
+        .collect()
+    )
+    left_patterns = sorted(r["p"] for r in found if r["side"] == 0)
+    right_patterns = sorted(r["p"] for r in found if r["side"] == 1)
     blockers: dict[tuple[int, tuple[str, ...]], DataFrame] = {}
     parts = []
     for lp in left_patterns:
