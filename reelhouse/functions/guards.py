@@ -1,9 +1,10 @@
 """Row-level guards that stop a job while it runs.
 
-A check folded into a column that the result keeps fires inside the same
-tasks that compute the result, so validation costs no extra pass over the
-data. A guard column that is not selected would be pruned, so guards wrap a
-column the caller keeps.
+A check folded into the plan fires inside the same tasks that compute the
+result, so validation costs no extra pass over the data. As a filter it also
+fires for readers that select other columns or only count rows. Spark may move a
+filter below a join, though, where it sees rows that the join drops; a rule about
+joined rows only is attached to a column instead, which the caller must keep.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ def first_failure(rules: Sequence[tuple[Column, Column | str]]) -> Column:
 def fail_if(df: DataFrame, rules: Sequence[tuple[Column, Column | str]], column: str | None = None) -> DataFrame:
     """Return ``df`` unchanged, but raise when a row meets one of the rules.
 
-    The guard is attached to ``column`` (the first column by default), which
-    must stay in the caller's result for the guard to run.
+    The guard is a filter, or part of ``column`` when one is given; that column
+    must then stay in the caller's result for the guard to run.
     """
     if not rules:
         return df
-    target = column or df.columns[0]
     problem = first_failure(rules)
-    guarded = F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.col(target))
-    return df.withColumn(target, guarded.cast(df.schema[target].dataType))
+    if column is None:
+        return df.where(F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True)))
+    guarded = F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.col(column))
+    return df.withColumn(column, guarded.cast(df.schema[column].dataType))

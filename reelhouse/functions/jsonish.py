@@ -12,18 +12,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT = "map<string,string>"
-ARRAY_OF_OBJECTS = "array<map<string,string>>"
+ARRAY_OF_OBJECTS = f"array<{OBJECT}>"
 ARRAY_OF_STRINGS = "array<string>"
 
 
 def json_object(text: Column) -> Column:
-    """The text as a JSON object of raw values; NULL when it is not a JSON object."""
-    return F.from_json(text, OBJECT)
+    """The text as a JSON object of raw values; NULL when it is anything else.
+
+    ``from_json`` reads the first value and ignores what follows it. As the only
+    element of an array, a text with more after its object is no longer valid, or
+    gives more than one element.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ARRAY_OF_OBJECTS, {"allowSingleQuotes": "false"})
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
 
 
 def json_array_of_objects(text: Column) -> Column:
-    """A JSON array of objects as an array of maps; NULL when the text is not such an array."""
-    return F.from_json(text, ARRAY_OF_OBJECTS)
+    """A JSON array as an array of maps, NULL for each element that is not an object; NULL when it is no array."""
+    return F.transform(F.from_json(text, ARRAY_OF_STRINGS), json_object)
 
 
 def json_strings(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Every query of the library as a function of (spark, data_dir).
 
-``data_dir`` holds the five tables as ``<name>.parquet``: poster_sales,
-ship_pages, film_docs, film_sales_dw and film_register. Queries that write
+``data_dir`` holds the tables as ``<name>.parquet``: poster_sales, ship_pages,
+film_docs, film_sales_dw, film_register and quarantined_sales. Queries that write
 (the loads, the staging and quarantine tables, the streams) write into a
 fresh run folder under the session's shared checkpoint folder, so the input
 folder is only read. Load queries use today's date in UTC as the load date.
@@ -31,7 +31,7 @@ from reelhouse.plans.sales_by_film import QUARANTINE, LoadTables, today_utc
 from reelhouse.plans.sales_by_film import sales_by_film_load as run_sales_by_film
 from reelhouse.sources import files
 from reelhouse.sources.landing import ReplayTransport, land, land_catalogue
-from reelhouse.sources.tables import read_fetch_log, read_film_register, read_sales, read_warehouse
+from reelhouse.sources.tables import read_fetch_log, read_film_register, read_quarantined, read_sales, read_warehouse
 from reelhouse.sources.versioned import VersionedTable
 from reelhouse.streaming import sales as streams
 
@@ -133,6 +133,16 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_price_quantiles(_dw(spark, data_dir))
 
 
+def related_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each poster, the ten others that share most of its buyers, to recommend posters."""
+    return summaries.related_posters(_dw(spark, data_dir))
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales set aside per load and reason, to watch data quality over time."""
+    return summaries.quarantine_trend(read_quarantined(spark, table_path(data_dir, "quarantined_sales")))
+
+
 # Reports over one load.
 
 
@@ -451,7 +461,7 @@ def unmatched_sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.sales_stream(spark, data_dir, "poster_sales.parquet")
+    return streams.sales_stream(spark, table_path(data_dir, "poster_sales"))
 
 
 def streaming_extract(spark: SparkSession, data_dir: str) -> DataFrame:

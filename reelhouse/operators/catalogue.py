@@ -110,6 +110,8 @@ def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str, pag
     stored table rather than a plan that doubles in size.
     """
     nodes = materialize(page_nodes(latest_pages))
+    bodies = nodes.select("url", "results")
+    nodes = nodes.drop("results")
     n_pages, reached = _numbered_chain(nodes, start_url, page_prefix)
     small = F.broadcast if n_pages <= BROADCAST_ROWS else (lambda df: df)
     if reached is None:
@@ -131,7 +133,8 @@ def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str, pag
         ],
         column="url",
     )
-    return walked.select(
+    # The page bodies stay where they are: the short rows of the walk are sent to them.
+    return bodies.join(small(walked), "url").select(
         (F.col("offset") + 1).cast("int").alias("position"),
         "url",
         "next_url",
@@ -143,8 +146,9 @@ def walk_pages(spark: SparkSession, latest_pages: DataFrame, start_url: str, pag
 def ship_listings(walked: DataFrame) -> DataFrame:
     """One row per element of each reached page's ``results``: the ship's name, films and URL.
 
-    A ship listed on two pages gives two rows. An element without the key
-    ``name`` or ``films`` fails the job; JSON null values are kept as NULL.
+    A ship listed on two pages gives two rows. An element that is not an object,
+    or lacks the key ``name`` or ``films``, fails the job, whatever the caller reads
+    of the result; JSON null values are kept as NULL.
     """
     items = walked.select(
         F.col("position").alias("page_position"),
@@ -156,12 +160,11 @@ def ship_listings(walked: DataFrame) -> DataFrame:
         F.col("e")["name"].alias("name"),
         json_strings(F.col("e")["films"]).alias("films"),
         F.col("e")["url"].alias("ship_url"),
-        has_keys(F.col("e"), "name", "films").alias("complete"),
+        F.coalesce(has_keys(F.col("e"), "name", "films"), F.lit(False)).alias("complete"),
     )
     items = fail_if(
         items,
         [(~F.col("complete"), F.concat(F.lit("a ship on catalogue page lacks name or films, position "), F.col("page_position").cast("string")))],
-        column="page_position",
     )
     return items.drop("complete")
 

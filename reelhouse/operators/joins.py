@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.sources.files import workspace
+from reelhouse.sources.files import new_run_folder
 
 # Dimension tables up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 500_000
@@ -25,9 +25,10 @@ SALTS = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store a small, reused intermediate table in the checkpoint folder and cut its lineage."""
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store a reused intermediate table as Parquet in the shared workspace and cut its lineage."""
+    path = new_run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> bool:

@@ -168,7 +168,7 @@ def warehouse_rules(df: DataFrame) -> DataFrame:
         (trimmed_length(F.col(c)) > n, F.concat(F.lit(f"{c} longer than {n} characters: "), F.col(c)))
         for c, n in WAREHOUSE_LIMITS.items()
     ]
-    return fail_if(df, rules, column="film_name")
+    return fail_if(df, rules)
 
 
 def merge_flagged(

@@ -17,7 +17,7 @@ from reelhouse.sources.versioned import VersionedTable
 
 # One example sale used to seed an empty source when the caller gives no rows (made-up values).
 EXAMPLE_SEED = [
-    ("Millennium Falcon", 7, Decimal("2.9"), "buyer@example.com", "rep@example.com", "radio", dt.date(2021, 7, 25), 1)
+    ("Y-wing", 2, Decimal("14.25"), "first@example.com", "desk@example.com", "shop", dt.date(2020, 3, 9), 1001)
 ]
 
 
@@ -49,8 +49,8 @@ def source_problems(df: DataFrame) -> DataFrame:
 def append_rows(spark: SparkSession, table_path: str, rows) -> DataFrame:
     """Append literal rows to the source; a rule violation rejects the whole append.
 
-    The rows are checked before anything is written, and the append itself is
-    one write job, whose commit makes all its files visible at once.
+    The rows are checked before anything is written. The append is one write job;
+    a reader that lists the folder while it commits may see part of its files.
     """
     df = source_rows(spark, rows)
     bad = source_problems(df).limit(1).collect()

@@ -67,6 +67,9 @@ EXTRACT = T.StructType(
     ]
 )
 
+# Sales that earlier loads set aside, one row per load and sale.
+QUARANTINED = T.StructType([T.StructField("load_date", T.DateType()), *EXTRACT.fields, T.StructField("reason", T.StringType())])
+
 # The stage: each distinct sale once per film of its poster's ship.
 STAGE = T.StructType(
     [

@@ -27,10 +27,16 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.functions.jsonish import has_keys, json_object
+from reelhouse.operators.joins import materialize
 from reelhouse.operators.responses import latest_responses
 from reelhouse.sources import files
 from reelhouse.sources.tables import read_fetch_log
 
+
+class CatalogueTooLong(RuntimeError):
+    """The catalogue goes on after the greatest number of pages to fetch."""
+
+
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
@@ -101,8 +107,8 @@ class ReplayTransport:
         return recorded.select(*schemas.FETCH_LOG.fieldNames()).unionByName(missing)
 
 
-def land(urls: DataFrame, transport, log_path: str) -> None:
-    """Fetch ``urls`` and append the responses to the landing log at ``log_path``, in one write.
+def land(urls: DataFrame, transport, log_path: str) -> DataFrame:
+    """Fetch ``urls`` once, append the responses to the landing log at ``log_path``, and return them.
 
     New attempts of a URL already in the log are numbered after its last one,
     so the greatest attempt stays the final response.
@@ -114,7 +120,9 @@ def land(urls: DataFrame, transport, log_path: str) -> None:
         responses = responses.join(prior, "url", "left").withColumn(
             "attempt", (F.col("attempt") + F.coalesce(F.col("prior"), F.lit(0))).cast("int")
         )
-    responses.select(*schemas.FETCH_LOG.fieldNames()).write.mode("append").parquet(log_path)
+    responses = materialize(responses.select(*schemas.FETCH_LOG.fieldNames()))
+    responses.write.mode("append").parquet(log_path)
+    return responses
 
 
 def land_catalogue(
@@ -126,16 +134,19 @@ def land_catalogue(
     wave: int = 8,
     max_pages: int = 1_000_000,
 ) -> DataFrame:
-    """Land the catalogue's numbered pages in parallel waves until the last page is in; return the log."""
+    """Land the catalogue's numbered pages in parallel waves until the last page is in; return the log.
+
+    Each wave looks only at its own responses. A catalogue whose last page is not
+    among the first ``max_pages`` fails, since the log would lack the rest.
+    """
     page = first_page
     while page < first_page + max_pages:
-        urls = spark.range(page, page + wave).select(F.concat(F.lit(page_prefix), F.col("id").cast("string")).alias("url"))
-        land(urls, transport, log_path)
-        latest = latest_responses(read_fetch_log(spark, log_path)).join(urls, "url", "left_semi")
+        urls = spark.range(page, min(page + wave, first_page + max_pages)).select(F.concat(F.lit(page_prefix), F.col("id").cast("string")).alias("url"))
+        latest = latest_responses(land(urls, transport, log_path))
         obj = json_object(F.col("body"))
         last = (F.col("status") == 200) & has_keys(obj, "next") & obj["next"].isNull()
         past_end = F.col("status") == 404
         if not latest.where(last | past_end).isEmpty():
-            break
+            return read_fetch_log(spark, log_path)
         page += wave
-    return read_fetch_log(spark, log_path)
+    raise CatalogueTooLong(f"the last page is not among the first {max_pages} from {page_prefix}{first_page}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,15 +28,35 @@ def _differences(found: T.StructType, declared: T.StructType) -> list[str]:
     return problems
 
 
+def _one_per_schema(spark: SparkSession, path: str) -> list[str]:
+    """One file for each different schema that the table's footers hold; the table itself when it has one file or none."""
+    stored = spark.read.parquet(path).inputFiles()
+    if len(stored) < 2:
+        return [path]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parquet, hadoop_path = jvm.org.apache.parquet.hadoop, jvm.org.apache.hadoop.fs.Path
+
+    def written_schema(file: str) -> str:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(hadoop_path(jvm.java.net.URI(file)), conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPool(16) as pool:
+        return list(dict(zip(pool.map(written_schema, stored), stored)).values())
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with ``schema``; stored names or types that differ fail the read.
+    """Read a Parquet table with ``schema``; stored names or types that differ in any file fail the read.
 
     Only footers are inspected for the check; the scan itself is lazy and keeps
     column pruning and filter pushdown.
     """
-    problems = _differences(spark.read.parquet(path).schema, schema)
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    for file in _one_per_schema(spark, path):
+        problems = _differences(spark.read.parquet(file).schema, schema)
+        if problems:
+            raise SchemaMismatch(f"{file}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -54,6 +76,10 @@ def read_film_register(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.FILM_REGISTER)
 
 
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    return read_declared(spark, path, schemas.QUARANTINED)
+
+
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

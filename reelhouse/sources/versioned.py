@@ -23,6 +23,8 @@ from reelhouse.sources.tables import conform, empty, read_declared
 
 COMPLETE = "_PUBLISHED"
 DROPPED = "_DROPPED"
+# Markers whose names start like this pass on to every later version.
+CARRIED = "_EPOCH_"
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
@@ -103,16 +105,22 @@ class VersionedTable:
         """Like :meth:`publish`, also leaving the named marker files in the version before it is complete."""
         _, path = self._next_path()
         conform(df, self.schema).write.mode("errorifexists").parquet(path)
-        for marker in markers:
+        for marker in {*markers, *self.carried()}:
             files.touch(self.spark, f"{path}/{marker}")
         files.touch(self.spark, f"{path}/{COMPLETE}")
         return path
 
+    def carried(self) -> list[str]:
+        """The newest complete version's markers that later versions take over."""
+        complete = [v for v in self.versions() if v.complete]
+        return [n for n in files.list_names(self.spark, complete[-1].path) if n.startswith(CARRIED)] if complete else []
+
     def drop(self) -> None:
         """Publish a tombstone: afterwards the table no longer exists for readers."""
         _, path = self._next_path()
         files.make_dirs(self.spark, path)
-        files.touch(self.spark, f"{path}/{DROPPED}")
+        for marker in {DROPPED, *self.carried()}:
+            files.touch(self.spark, f"{path}/{marker}")
         files.touch(self.spark, f"{path}/{COMPLETE}")
 
     def remove_version(self, path: str) -> None:

@@ -395,7 +395,30 @@ SELECT DISTINCT 'film_docs', url, attempt, problem FROM doc_checks WHERE problem
 """
 
 # Each query with a fixed result, by name.
+QUARANTINE_TREND_SQL = """
+SELECT load_date, reason, count(*) AS n_sales
+FROM (SELECT DISTINCT * FROM quarantined_sales)
+GROUP BY load_date, reason
+"""
+
+RELATED_POSTERS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT poster_content AS p, cust_id FROM film_sales_dw WHERE poster_content IS NOT NULL AND cust_id IS NOT NULL
+), names AS (SELECT p, count(*) AS n FROM bought GROUP BY p),
+scored AS (
+  SELECT a.p, b.p AS q, (SELECT count(*) FROM bought x JOIN bought y USING (cust_id) WHERE x.p = a.p AND y.p = b.p) AS s, a.n + b.n AS total
+  FROM names a JOIN names b ON a.p <> b.p
+)
+SELECT p AS poster_content,
+       CAST(row_number() OVER (PARTITION BY p ORDER BY s / (total - s) DESC, s DESC, q) AS INTEGER) AS rank,
+       q AS related_poster, s AS n_shared, s / (total - s) AS similarity
+FROM scored WHERE s > 0
+QUALIFY rank <= 10
+"""
+
 BY_QUERY = {
+    "quarantine_trend": QUARANTINE_TREND_SQL,
+    "related_posters": RELATED_POSTERS_SQL,
     "film_summary": FILM_SUMMARY_SQL,
     "poster_film_summary": POSTER_FILM_SUMMARY_SQL,
     "release_year_summary": RELEASE_YEAR_SUMMARY_SQL,

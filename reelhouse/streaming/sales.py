@@ -9,6 +9,7 @@ sinks are idempotent per micro-batch.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,17 @@ from reelhouse.operators.extract import privacy_projection
 from reelhouse.operators.joins import bounded_broadcast
 from reelhouse.operators.merge import warehouse_merge
 from reelhouse.sources import files
-from reelhouse.sources.versioned import VersionedTable
+from reelhouse.sources.versioned import CARRIED, VersionedTable
 
 
-def sales_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The sales source as a stream with its declared schema, reading new files of ``folder``."""
+def sales_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The sales source as a stream with its declared schema.
+
+    ``table`` is a folder, whose new files are read as they arrive, or a single file.
+    """
+    folder, file_glob = table, "*.parquet"
+    if not files.is_folder(spark, table):
+        folder, _, file_glob = table.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schemas.SALES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -86,19 +93,18 @@ def streaming_film_counts(stream: DataFrame, memberships: DataFrame, titles: Dat
     )
 
 
-EPOCH_MARKER = "_EPOCH_"
+def epoch_marker(checkpoint: str) -> str:
+    """The start of the names of the markers for batches of the stream that keeps its progress in ``checkpoint``."""
+    return f"{CARRIED}{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}_"
 
 
-def published_epoch(table: VersionedTable) -> int:
-    """The greatest micro-batch id already merged into ``table``, or -1."""
-    best = -1
-    for version in table.versions():
-        if not version.complete:
-            continue
-        for name in files.list_names(table.spark, version.path):
-            if name.startswith(EPOCH_MARKER):
-                best = max(best, int(name[len(EPOCH_MARKER):]))
-    return best
+def published_epoch(table: VersionedTable, checkpoint: str) -> int:
+    """The greatest micro-batch id of a stream already merged into ``table``, or -1.
+
+    Every version carries the markers of the one before it, so the newest has those of all streams.
+    """
+    marker = epoch_marker(checkpoint)
+    return max((int(name[len(marker) :]) for name in table.carried() if name.startswith(marker)), default=-1)
 
 
 def streaming_merge(
@@ -115,15 +121,16 @@ def streaming_merge(
     ``films`` is the catalogue's (film_url, ship_names, release_date,
     film_name) table. A batch already published (a replay after a failure
     between the publish and the checkpoint commit) is skipped, so no batch is
-    merged twice.
+    merged twice. Batches are told apart by stream, that is by ``checkpoint``, so
+    several streams can load one table, one after the other.
     """
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if epoch <= published_epoch(warehouse):
+        if epoch <= published_epoch(warehouse, checkpoint):
             return
         extract = privacy_projection(batch).distinct()
         merged = warehouse_merge(warehouse.read_or_empty(), relevant_sales(stage_sales(extract, films, films_rows=films_rows)), load_date, film_dates)
-        warehouse.publish_marked(merged, f"{EPOCH_MARKER}{epoch}")
+        warehouse.publish_marked(merged, f"{epoch_marker(checkpoint)}{epoch}")
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(availableNow=True).start()

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("poster_sales", "ship_pages", "film_docs", "film_sales_dw", "film_register")
+TABLES = ("poster_sales", "ship_pages", "film_docs", "film_sales_dw", "film_register", "quarantined_sales")
 
 
 def data_root() -> str:
