@@ -33,6 +33,9 @@ from reelhouse.llm.wordsets import mix, shingle_sets
 # Text whose keys go to one shard, in bytes.
 SHARD_BYTES = 32 << 20
 
+# Documents whose shingles a task holds at once.
+SLICE = 1000
+
 # Shingles of the documents compared in one task.
 UNIT_SHINGLES = 2 << 20
 
@@ -48,8 +51,8 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set of hashes, of which two similar sets share at least one.
+def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a sorted set of hashes, of which two similar sets share at least one, and the size band of each.
 
     Similar sets of sizes a and b differ in at most (100 - percent) / (100 + percent)
     of a + b shingles. With ``spare`` more segments than that, they agree in ``spare``
@@ -57,7 +60,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     unrelated texts might share, and one common segment is left.
     """
     if not len(shingles):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     starts = _bands(percent)
     own = int(np.searchsorted(starts, len(shingles), "right")) - 1
     out = []
@@ -71,7 +74,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         content[weight > 0] = np.add.reduceat(mix(shingles), np.flatnonzero(np.diff(segment, prepend=-1)))
         used = np.argsort(weight, kind="stable")[spare - 1 :]
         out.append(mix(content[used] + mix((used + (band << 32)).astype(np.uint64))))
-    return np.concatenate(out)
+    return np.concatenate(out), np.repeat([own, own + 1], [len(x) for x in out])
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -100,24 +103,34 @@ def _emit(size: int, percent: int, shards: int):
             if not batch.num_rows:
                 continue
             ids = batch.column(0).to_numpy()
-            sets = shingle_sets(batch.column(1), size)
-            keys = [segment_keys(s, percent) for s in sets]
-            owner = np.repeat(np.arange(len(ids)), [len(k) for k in keys])
+            facts, keys, bands, owners = [], [], [], []
+            for start in range(0, len(ids), SLICE):
+                for row, shingles in enumerate(shingle_sets(batch.column(1).slice(start, SLICE), size), start):
+                    key, band = segment_keys(shingles, percent)
+                    sums = mix(shingles).sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5555)).sum(dtype=np.uint64)
+                    facts.append((len(shingles), *sums))
+                    keys.append(key)
+                    bands.append(band)
+                    owners.append(np.full(len(key), row))
+            owner, band = np.concatenate(owners), np.concatenate(bands)
             keys, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             near = np.unique(np.stack([owner, owner[first][back]]), axis=1) if len(owner) else np.zeros((2, 0), int)
             near = near[:, near[0] != near[1]]
             at = np.searchsorted(near[0], np.arange(len(ids) + 1))
+            count, set_a, set_b = zip(*facts)
             facts = {
                 "doc_id": ids,
-                "n_shingles": np.array([len(s) for s in sets]),
-                "set_a": _signed(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)),
-                "set_b": _signed(np.array([mix(s ^ np.uint64(0x5555)).sum(dtype=np.uint64) for s in sets], np.uint64)),
+                "n_shingles": np.array(count),
+                "set_a": _signed(np.array(set_a, np.uint64)),
+                "set_b": _signed(np.array(set_b, np.uint64)),
                 "near": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids[near[1]], pa.int64())),
             }
             rows = [facts.get(f.name, pa.nulls(len(ids), f.type)) for f in schema]
             yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in rows], schema=schema)
 
-            shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            # A band keeps to an eighth of the shards, or the links of a document would come from all of them.
+            spread = np.uint64(max(1, shards // 8))
+            shard = ((mix(band[first].astype(np.uint64)) + (keys >> np.uint64(40)) % spread) % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((owner[first], shard))
             cut = np.searchsorted(shard[order], np.arange(shards + 1))
             parts = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
@@ -132,14 +145,23 @@ def _emit(size: int, percent: int, shards: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Pairs of documents next to each other among those with the same key."""
+    """Documents that keys connect, directly or not, each with one of them."""
     keys = np.concatenate([_unpacked(x, 7) for x in table["keys"].to_pylist()])
     owners = np.concatenate([_unpacked(x, 8) for x in table["owners"].to_pylist()])
     order = np.argsort(keys, kind="stable")
     keys, owners = keys[order], owners[order]
     same = keys[1:] == keys[:-1]
-    pairs = np.unique(np.stack([owners[:-1][same], owners[1:][same]]), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    ids, place = np.unique(np.stack([owners[:-1][same], owners[1:][same]]), return_inverse=True)
+    a, b = place.reshape(2, -1)
+    root = np.arange(len(ids))
+    while len(a):  # hook the greater root of each pair to the lesser, then shorten the paths
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((up := root[root]) != root).any():
+            root = up
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    linked = root != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
 
 def _solve(size: int, percent: int):
