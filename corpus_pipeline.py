@@ -46,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, packed as little-endian 32-bit integers, checked by decoding them."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = bpe.decode(bpe.encode(docs, "doc_id", "text", ranks), ranks)
+    coded = bpe.encode(docs, "doc_id", "text", ranks, decoded=True)
     return coded.select(
         F.col("id").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # First character that stands for a byte; the 256 from it are all letters of one kind.
 FIRST = 0x4E00
 # Pre-tokens whose ids a worker keeps.
-KEPT = 1 << 19
+KEPT = 1 << 17
 # Characters from which a pre-token is too long, and too rare, to keep.
 LONG = 40
 # Ids sent to the JVM at once.
-SENT = 1 << 21
+SENT = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -73,10 +73,13 @@ class Codec:
         self.ranks = ranks
         self.tokens = {r: t for t, r in ranks.items()}
         self.order = np.array(sorted(ranks.values()), "<u4")
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=build_model(ranks))
         self.split = regex.compile(PATTERN)
         self.kept: dict[str, bytes] = {}
 
+    @cached_property
+    def model(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=build_model(self.ranks))
+
     def _learn(self, words: list[str]) -> None:
         """Keep the ids of pre-tokens, all merged in one call."""
         data = [w.encode() for w in words]
@@ -113,40 +116,43 @@ def _codec(ranks: tuple) -> Codec:
     return Codec(dict(ranks))
 
 
-def _mapped_column(ranks: dict[bytes, int], name: str):
-    """Adds the encoded or decoded second column as the last one."""
+def _coded(ranks: dict[bytes, int], given: str, made: tuple[str, ...]):
+    """Fills the columns ``made``, ``ids`` and ``decoded``, from the second column, ``text`` or ``ids``."""
     items = tuple(ranks.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(items)
         for batch in batches:
-            start, size, made = 0, 0, []
+            start, size, rows = 0, 0, []
             for row, value in enumerate(batch.column(1)):
                 value = value.as_py()
-                made.append(codec.encode(value or "") if name == "ids" else codec.decode(value or b""))
-                size += len(made[-1])
+                ids = codec.encode(value or "") if given == "text" else value or b""
+                rows.append({"ids": ids, "decoded": codec.decode(ids) if "decoded" in made else None})
+                size += len(ids)
                 if size >= 4 * SENT or row == batch.num_rows - 1:
-                    part = batch.slice(start, len(made))
-                    kept = [part.column(0)] if name == "ids" else part.columns
-                    names = ["id"] if name == "ids" else part.schema.names
-                    yield pa.RecordBatch.from_arrays([*kept, pa.array(made, pa.binary())], names=[*names, name])
-                    start, size, made = row + 1, 0, []
+                    columns = [pa.array([r[name] for r in rows], pa.binary()) for name in made]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(rows)), *columns], names=["id", *made])
+                    start, size, rows = row + 1, 0, []
+        codec.kept.clear()  # the worker lives on and may run other tasks
 
     return run
 
 
-def encode(docs: DataFrame, id_column: str, text_column: str, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, id_column: str, text_column: str, ranks: dict[bytes, int], decoded: bool = False) -> DataFrame:
     """Every document's ``id`` with its token ``ids``, packed as little-endian 32-bit integers.
 
-    Special tokens in a text are ordinary text. Null and empty texts have no ids.
-    Other columns are not read; an empty table gives an empty result.
+    With ``decoded``, the bytes that the ids decode to are another column, for checks
+    of the round trip in the same task. Special tokens in a text are ordinary text.
+    Null and empty texts have no ids. Other columns are not read; an empty table gives
+    an empty result.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return docs.mapInArrow(_mapped_column(ranks, "ids"), f"id {docs.schema['id'].dataType.simpleString()}, ids binary")
+    made = ("ids", "decoded") if decoded else ("ids",)
+    columns = "".join(f", {name} binary" for name in made)
+    return docs.mapInArrow(_coded(ranks, "text", made), f"id {docs.schema['id'].dataType.simpleString()}{columns}")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with the ``decoded`` bytes of its ids; an id outside the vocabulary is an error."""
-    encoded = encoded.select("id", "ids")
+    """The ``id`` of each row of ``encoded(id, ids)`` with the ``decoded`` bytes; an id outside the vocabulary is an error."""
     kind = encoded.schema["id"].dataType.simpleString()
-    return encoded.mapInArrow(_mapped_column(ranks, "decoded"), f"id {kind}, ids binary, decoded binary")
+    return encoded.select("id", "ids").mapInArrow(_coded(ranks, "ids", ("decoded",)), f"id {kind}, decoded binary")

@@ -96,7 +96,7 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = bpe.decode(bpe.encode(_texts(spark, data_dir), "doc_id", "text", ranks), ranks)
+    coded = bpe.encode(_texts(spark, data_dir), "doc_id", "text", ranks, decoded=True)
     return coded.select(
         F.col("id").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

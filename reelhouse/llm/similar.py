@@ -33,8 +33,9 @@ from reelhouse.llm.wordsets import mix, shingle_sets
 # Text whose keys go to one shard, in bytes.
 SHARD_BYTES = 32 << 20
 
-# Documents whose shingles a task holds at once.
-SLICE = 1000
+# Documents whose shingles a task holds at once, and documents that send a common key once.
+SLICE = 500
+TOGETHER = 2500
 
 # Shingles of the documents compared in one task.
 UNIT_SHINGLES = 2 << 20
@@ -99,9 +100,7 @@ def _emit(size: int, percent: int, shards: int):
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             ids = batch.column(0).to_numpy()
             facts, keys, bands, owners = [], [], [], []
             for start in range(0, len(ids), SLICE):

@@ -41,7 +41,9 @@ def test_tokens_equal_another_library_and_decode_to_the_text(spark):
     texts = [None, "", "  a  \n\n b ", "<|endoftext|>", "a" * 3000, "!?" * 700]
     texts += ["".join(chr(rng.randrange(*rng.choice(spans))) for _ in range(80)) for _ in range(300)]
     rows = spark.createDataFrame([(k, t, b"") for k, t in enumerate(texts)], "id int, text string, ids binary")
-    found = {r.id: r for r in bpe.decode(bpe.encode(rows, "id", "text", ranks), ranks).collect()}
+    coded = bpe.encode(rows, "id", "text", ranks, decoded=True)
+    found = {r.id: r for r in coded.collect()}
+    assert {r.id: r.decoded for r in bpe.decode(coded, ranks).collect()} == {k: r.decoded for k, r in found.items()}
     for key, text in enumerate(texts):
         assert np.frombuffer(found[key].ids, "<u4").tolist() == other.encode_ordinary(text or "")
         assert bytes(found[key].decoded) == (text or "").encode()
