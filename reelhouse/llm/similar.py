@@ -37,6 +37,9 @@ SHARD_BYTES = 32 << 20
 SLICE = 500
 TOGETHER = 2500
 
+# Keys that a task sorts at once.
+SORTED = 1 << 20
+
 # Shingles of the documents compared in one task.
 UNIT_SHINGLES = 2 << 20
 
@@ -87,9 +90,10 @@ def _packed(x: np.ndarray, width: int) -> bytes:
     return np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _unpacked(x: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(x) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(x, np.uint8).reshape(width, -1).T
+def _unpacked(x: np.ndarray, width: int) -> np.ndarray:
+    """The values whose first bytes, second bytes and so on are the rows of ``x``."""
+    out = np.zeros((x.shape[1], 8), np.uint8)
+    out[:, :width] = x.T
     return out.view(np.int64).ravel()
 
 
@@ -128,7 +132,7 @@ def _emit(size: int, percent: int, shards: int):
             yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in rows], schema=schema)
 
             # A band keeps to an eighth of the shards, or the links of a document would come from all of them.
-            spread = np.uint64(max(1, shards // 8))
+            spread = np.uint64(-(-shards // 8))
             shard = ((mix(band[first].astype(np.uint64)) + (keys >> np.uint64(40)) % spread) % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((owner[first], shard))
             cut = np.searchsorted(shard[order], np.arange(shards + 1))
@@ -143,14 +147,9 @@ def _emit(size: int, percent: int, shards: int):
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Documents that keys connect, directly or not, each with one of them."""
-    keys = np.concatenate([_unpacked(x, 7) for x in table["keys"].to_pylist()])
-    owners = np.concatenate([_unpacked(x, 8) for x in table["owners"].to_pylist()])
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
-    same = keys[1:] == keys[:-1]
-    ids, place = np.unique(np.stack([owners[:-1][same], owners[1:][same]]), return_inverse=True)
+def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of pairs (a, b) replaced by one link per document, to the least of its group."""
+    ids, place = np.unique(np.stack([a, b]), return_inverse=True)
     a, b = place.reshape(2, -1)
     root = np.arange(len(ids))
     while len(a):  # hook the greater root of each pair to the lesser, then shorten the paths
@@ -160,7 +159,30 @@ def _shared(table: pa.Table) -> pa.Table:
         a, b = root[a], root[b]
         a, b = a[a != b], b[a != b]
     linked = root != np.arange(len(ids))
-    return pa.table({"a": ids[linked], "b": ids[root[linked]]})
+    return ids[linked], ids[root[linked]]
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """Documents that keys connect, directly or not, each with one of them.
+
+    Keys are sorted ``SORTED`` at a time, apart by their first byte, so that a task holds
+    little beyond the packed keys.
+    """
+    packs = [
+        (np.frombuffer(k.as_buffer(), np.uint8).reshape(7, -1), np.frombuffer(o.as_buffer(), np.uint8).reshape(8, -1))
+        for k, o in zip(table["keys"], table["owners"])
+    ]
+    pieces = min(256, 1 + sum(k.shape[1] for k, _ in packs) // SORTED)
+    a = b = np.zeros(0, np.int64)
+    for piece in range(pieces):
+        chosen = [k[0] % pieces == piece for k, _ in packs]
+        keys = np.concatenate([_unpacked(k[:, x], 7) for (k, _), x in zip(packs, chosen)])
+        owners = np.concatenate([_unpacked(o[:, x], 8) for (_, o), x in zip(packs, chosen)])
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], owners[order]
+        same = keys[1:] == keys[:-1]
+        a, b = _stars(np.concatenate([a, owners[:-1][same]]), np.concatenate([b, owners[1:][same]]))
+    return pa.table({"a": a, "b": b})
 
 
 def _solve(size: int, percent: int):
