@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelhouse.llm import exact, lines, similar
@@ -138,3 +139,22 @@ def test_empty_tables_give_empty_results(spark):
     assert lines.drop_shared_lines(none, "id", "text").isEmpty()
     assert contamination(none, "id", "text", items, "key", "text").isEmpty()
     assert contamination(texts_of(spark, [(1, "a b")]), "id", "text", items.limit(0), "key", "text").first().n_hit == 0
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1 << 20])
+def test_keys_sorted_in_pieces_connect_the_same_documents(monkeypatch, at_once):
+    monkeypatch.setattr(similar, "SORTED", at_once)
+    rng = np.random.default_rng(5)
+    keys, owners = rng.integers(0, 400, (3, 60)), rng.integers(0, 150, (3, 60))
+    packed = {
+        "keys": [similar._packed(k, 7) for k in keys] + [b""],
+        "owners": [similar._packed(o, 8) for o in owners] + [b""],
+    }
+    found = similar._shared(pa.table({name: pa.array(x, pa.binary()) for name, x in packed.items()}))
+
+    least = {int(o): int(o) for o in owners.ravel()}
+    pairs = [(int(a), int(b)) for k, a in zip(keys.ravel(), owners.ravel()) for b in owners[keys == k]]
+    for _ in least:
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    assert dict(zip(found["a"].to_pylist(), found["b"].to_pylist())) == {a: b for a, b in least.items() if a != b}
