@@ -2,9 +2,10 @@
 
 Pages of one host come from few templates. Each page becomes a tree of slots, in which
 repeated siblings such as paragraphs share one. The trees of a host are aligned by
-simple tree matching into a wrapper that tells slots whose text never changes, the
-template, from those that vary, the content. A page's text is then read from its
-varying slots, without containers that are named for something else, such as menus.
+simple tree matching into a wrapper that tells the lines that every page has in a slot,
+the template, from those that vary, the content. A page's text is then its varying lines,
+without lists of links and containers that are named for something else, such as menus.
+``<article>`` and ``<main>`` are hints where in the varying lines the text is.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ from reelhouse.llm.urls import url_host
 
 # Pages of a host that must agree on a text before it counts as template.
 AGREE = 5
-# Share of a slot's text in links from which it is a list of links.
+# Share of a slot's text in links from which it is a list of links, if pages have two lines or more there.
 LINKS = 0.6
 # Elements nested deeper belong to the one at this depth.
 DEPTH = 60
@@ -58,15 +60,33 @@ _WORDS = set(
 
 
 class Slot:
-    """A place in a page's tree: its key, texts, and slots below it by key, in order."""
+    """A place in a page's tree: its key, elements, digests of its lines, and slots below it by key, in order."""
 
-    __slots__ = ("key", "below", "digest", "chars", "linked", "apart")
+    __slots__ = ("key", "below", "digests", "chars", "linked", "apart", "elements", "links")
 
     def __init__(self, key: str, apart: bool):
         self.key, self.apart = key, apart
         self.below: dict[str, Slot] = {}
-        self.digest = blake2b(digest_size=8)
-        self.chars = self.linked = 0
+        self.digests: list[str] = []
+        self.chars = self.linked = self.elements = 0
+        self.links = False  # here or below
+
+    @property
+    def name(self) -> str:
+        return self.key.split(" ")[0]
+
+    @property
+    def card(self) -> bool:
+        """Whether these are articles in a row that link elsewhere, as teasers do."""
+        return self.name == "article" and self.elements > 1 and self.links
+
+
+class Line(NamedTuple):
+    """A block's text, and the slots it lies in, outermost first."""
+
+    slots: tuple[Slot, ...]
+    text: str
+    digest: str
 
 
 def _key(name: str, rest: str) -> tuple[str, set[str]]:
@@ -74,8 +94,8 @@ def _key(name: str, rest: str) -> tuple[str, set[str]]:
     return f"{name} {re.sub('[0-9]+', '#', named)}".strip(), set(re.split(r"[^a-z]+", named))
 
 
-def parse(html: str) -> tuple[Slot, list[tuple[list[Slot], int, str]]]:
-    """A page's tree of slots, and its texts in order: the slots they lie in, outermost first, the block and the text."""
+def parse(html: str) -> tuple[Slot, list[Line]]:
+    """A page's tree of slots, and its lines in order, without those in containers named for something else."""
     root = Slot("", False)
     path, names, open_names = [root], [""], Counter()
     texts, block, at = [], 0, 0
@@ -129,19 +149,32 @@ def parse(html: str) -> tuple[Slot, list[tuple[list[Slot], int, str]]]:
                 if name not in (*_MAIN, "body", "html"):
                     apart |= bool(words & (_WORDS - {"header", "banner"} if inside else _WORDS))
                 slot = over.below[key] = Slot(key, over.apart or apart)
+            slot.elements += 1
             path.append(slot)
     text(html[at:])
-    for slots, _, raw in texts:
-        if clean := " ".join(raw.split()):
-            slots[-1].digest.update(clean.encode() + b"\n")
-            slots[-1].chars += len(clean)
-            slots[-1].linked += len(clean) * any(s.key == "a" or s.key.startswith("a ") for s in slots)
-    return root, texts
+    blocks: dict[int, list[tuple[tuple[Slot, ...], str]]] = {}
+    for slots, block, raw in texts:
+        if not slots[-1].apart:
+            blocks.setdefault(block, []).append((slots, raw))
+    lines = []
+    for parts in blocks.values():
+        if line := " ".join("".join(raw for _, raw in parts).split()):
+            slots = min((slots for slots, _ in parts), key=len)
+            digest = blake2b(line.encode("utf-8", "replace"), digest_size=8).hexdigest()
+            linked = sum(len(" ".join(raw.split())) for over, raw in parts if any(s.name == "a" for s in over))
+            slots[-1].digests.append(digest)
+            slots[-1].chars += len(line)
+            slots[-1].linked += linked
+            for slot in slots if linked else ():
+                slot.links = True
+            lines.append(Line(slots, line, digest))
+    return root, lines
 
 
 def as_wrapper(slot: Slot) -> list:
-    """A page as a wrapper of its own: key, pages, text digest or None if it varies, characters, linked ones, slots below."""
-    return [slot.key, 1, slot.digest.hexdigest(), slot.chars, slot.linked, [as_wrapper(x) for x in slot.below.values()]]
+    """A page as a wrapper of its own: key, pages with text here, digests of the lines they share, characters, linked ones, slots below, lines."""
+    below = [as_wrapper(x) for x in slot.below.values()]
+    return [slot.key, int(bool(slot.digests)), slot.digests, slot.chars, slot.linked, below, len(slot.digests)]
 
 
 def align(a: list[str], b: list[str], score) -> list[tuple[int, int]]:
@@ -180,33 +213,52 @@ def merge(a: list, b: list) -> list:
         if x < len(a[5]):
             below.append(merge(a[5][x], b[5][y]))
         i, j = x + 1, y + 1
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, a[3] + b[3], a[4] + b[4], below]
+    if a[1] and b[1]:
+        other = set(b[2])
+        shared = [x for x in a[2] if x in other]
+    else:
+        shared = a[2] or b[2]
+    return [a[0], a[1] + b[1], shared, a[3] + b[3], a[4] + b[4], below, a[6] + b[6]]
+
+
+def settled(a: list) -> list:
+    """The wrapper of all pages, without lines that too few pages share to be template."""
+    return [*a[:2], a[2] if a[1] >= AGREE else [], *a[3:5], [settled(x) for x in a[5]], a[6]]
 
 
 def main_text(html: str | None, wrapper: list | None = None) -> str:
     """The page's main text, one line per block; empty for null and for pages without any."""
-    root, texts = parse(html or "")
-    left_out: set[int] = set()
+    root, lines = parse(html or "")
+    places: dict[Slot, list] = {}
 
     def compare(slot: Slot, known: list) -> None:
-        if known[2] is not None and known[1] >= AGREE or known[4] > LINKS * known[3]:
-            left_out.add(id(slot))
+        places[slot] = known
         below = list(slot.below.values())
         pairs = align([s.key for s in below], [k[0] for k in known[5]], lambda i, j: 1 + len(below[i].below))
         for i, j in pairs:
             compare(below[i], known[5][j])
 
+    def varies(line: Line) -> bool:
+        known = places.get(line.slots[-1])
+        if known is None:
+            return True
+        links = known[4] > LINKS * known[3] and known[6] >= 2 * known[1]
+        return not links and not (known[1] >= AGREE and line.digest in known[2])
+
+    def size(some: list[Line]) -> int:
+        return sum(len(x.text) for x in some)
+
     if wrapper:
         compare(root, wrapper)
-    found = [x for x in texts if not x[0][-1].apart]
-    if inside := [x for x in found if any(s.key.split(" ")[0] in _MAIN for s in x[0])]:
+    found = [x for x in lines if varies(x)] or lines
+    # Teasers beside a longer text are not part of it; an article with less text than the rest may be a teaser itself.
+    rest = [x for x in found if not any(s.card for s in x.slots)]
+    if 2 * size(rest) > size(found):
+        found = rest
+    inside = [x for x in found if any(s.name in _MAIN and not s.card for s in x.slots)]
+    if 2 * size(inside) >= size(found):
         found = inside
-    else:
-        found = [x for x in found if id(x[0][-1]) not in left_out] or found
-    blocks: dict[int, list[str]] = {}
-    for _, block, raw in found:
-        blocks.setdefault(block, []).append(raw)
-    return "\n".join(t for parts in blocks.values() if (t := " ".join("".join(parts).split())))
+    return "\n".join(x.text for x in found)
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +277,7 @@ def _merged(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         for one in batch.column("wrapper"):
             one = json.loads(one.as_py())
             whole = merge(whole, one) if whole else one
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.string()), pa.array([json.dumps(whole)])], names=["host", "wrapper"])
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.string()), pa.array([json.dumps(settled(whole))])], names=["host", "wrapper"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,29 @@ def test_wrapper_leaves_template_and_comments_out(spark):
     assert texts == {**{k: f"Story {k} of <many\nmore {k}0" for k in range(9)}, 9: "", 10: "only one"}
 
 
+def test_notice_on_every_page_is_left_out_of_the_article(spark):
+    page = (
+        "<body><article><h1><a href=/{0}>Title {0}</a></h1><p>Story {0}, by <a href=/x>Ann</a>, of <b>many</b><p>Copying needs <b>our</b> leave"
+        "<p>More {0}<div>Thanks for reading</div><ul><li><a href=/1>See {0}<li><a href=/2>And {0}</ul></article><div>Unnamed {0}</div></body>"
+    )
+    pages = spark.createDataFrame([(k, f"http://a.b/{k}", page.format(k)) for k in range(9)], "id int, url string, html string")
+    texts = {r.page.id: r.text for r in webpages.extract_text(pages.repartition(3), "url", "html").collect()}
+    assert texts == {k: f"Title {k}\nStory {k}, by Ann, of many\nMore {k}" for k in range(9)}
+
+
+def test_text_beside_teaser_cards_is_kept(spark):
+    card = "<article class=card><h3><a href=/{0}{1}>Other {0}{1}</a></h3><p>Teaser {0}{1}</article>"
+    story = "<div><p>The story {0} is told here at some length, <p>and goes on {0} for another paragraph of text.</div>"
+    short = "<div><p>Brief {0}</div>"
+    rows = [(k, f"http://{host}/{k}", "".join([text, card.replace("{1}", "1"), card.replace("{1}", "2")]).format(k)) for host, text in (("a.b", story), ("c.d", short)) for k in range(9)]
+    pages = spark.createDataFrame(rows, "id int, url string, html string")
+    for r in webpages.extract_text(pages, "url", "html").collect():
+        if "a.b" in r.page.url:
+            assert r.text == f"The story {r.page.id} is told here at some length,\nand goes on {r.page.id} for another paragraph of text."
+        else:
+            assert r.text.startswith(f"Brief {r.page.id}\n")
+
+
 def test_article_is_kept_without_menus_and_broken_markup_ends_soon():
     html = "<nav><li>menu</nav><article><header>Title</header><p>One<br>two</p><aside>ad</aside><form>x</form><p>three</article><footer>f</footer>"
     assert webpages.main_text(html) == "Title\nOne two\nthree"
