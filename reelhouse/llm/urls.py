@@ -2,7 +2,8 @@
 
 Per host, the tree replaces path segments that vary, such as numbers and titles, by a
 wildcard, and merges branches whose share of blocked URLs does not differ from that of
-their siblings. A template is rejected when nearly all of its labelled URLs are.
+their siblings. Branches without labels have no such share, so they merge only with each
+other. A template is rejected when nearly all of its labelled URLs are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from reelhouse.llm.storage import store
 
 # Segments of a path that the tree tells apart; what follows belongs to the last of them.
 DEPTH = 3
-# A segment varies if a path has more than SIBLINGS values there, this one in fewer than SUPPORT URLs.
+# A segment without labels varies if a path has more than SIBLINGS values there, this one in fewer than SUPPORT URLs.
 SIBLINGS = 20
 SUPPORT = 20
 # Standard errors within which a branch is like its siblings.
@@ -62,9 +63,11 @@ def learn_templates(paths: DataFrame) -> DataFrame:
     """The ``template`` of each row of ``paths(host, path, n, blocked, allowed)``, and whether it is ``rejected``.
 
     ``n`` counts the URLs of a path, ``blocked`` and ``allowed`` those with a label.
-    Templates without labelled URLs are not rejected.
+    Templates without labelled URLs are not rejected. In a template, ``*`` stands for
+    segments with labels and ``?`` for those without.
     """
-    parts = F.filter(F.split("path", "/"), lambda x: x != "")
+    # A segment that is a star itself is written in its encoded form, as it is no wildcard.
+    parts = F.filter(F.split(F.replace("path", F.lit("*"), F.lit("%2A")), "/"), lambda x: x != "")
     tree = paths.select("*", parts.alias("parts"), F.lit("").alias("template"))
     sums = [F.sum(c).alias(c) for c in ("n", "blocked", "allowed")]
     for level in range(DEPTH):
@@ -76,8 +79,9 @@ def learn_templates(paths: DataFrame) -> DataFrame:
         mean = F.col("b") / F.greatest(all_labelled, F.lit(1))
         error = F.sqrt(mean * (1 - mean) / F.greatest(labelled, F.lit(1)))
         alike = (labelled > 0) & (F.abs(F.col("blocked") / F.greatest(labelled, F.lit(1)) - mean) <= ALIKE * error)
-        merged = (F.col("part") != "") & (((F.col("n") < SUPPORT) & (F.col("siblings") > SIBLINGS)) | alike)
-        names = branches.join(total, ["host", "template"]).select("host", "template", "part", F.when(merged, "*").otherwise(F.col("part")).alias("name"))
+        rare = (labelled == 0) & (F.col("n") < SUPPORT) & (F.col("siblings") > SIBLINGS)
+        name = F.when(F.col("part") == "", "").when(alike, "*").when(rare, "?").otherwise(F.col("part"))
+        names = branches.join(total, ["host", "template"]).select("host", "template", "part", name.alias("name"))
         tree = tree.join(names, ["host", "template", "part"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("part", "name")
     tree = store(tree.drop("parts"), "templates")
     purity = (F.sum("blocked") + 1) / (F.sum("blocked") + F.sum("allowed") + 2)

@@ -108,6 +108,15 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(rows.limit(0), "id", "url", rules).isEmpty()
 
 
+def test_small_sections_do_not_share_the_template_of_blocked_ones(spark):
+    rules = [Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
+    urls = [f"http://a.net/{part}/{k}" for part in ("es", "fr") for k in range(30)] + [f"http://a.net/s{k}/post-{k}" for k in range(25)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "id int, url string"), "id", "url", rules).collect()
+    assert {r.path for r in found if r.verdict == "block"} == {f"/{part}/{k}" for part in ("es", "fr") for k in range(30)}
+    assert len(found) == len(urls)
+    assert len({r.template for r in found if r.rule is None}) == 1  # small sections still share one
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = queries.identify_document_languages(spark, medium_dir)
     truth = queries.table(spark, medium_dir, "documents").select("doc_id", "lang")
