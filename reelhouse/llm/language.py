@@ -94,8 +94,9 @@ def _cluster(weights: np.ndarray):
 def fit_languages(texts: DataFrame, text_column: str, language_column: str) -> LanguageModel:
     """Learn from labelled texts; rows without text or language are left out.
 
-    Document frequencies count every row. Centroids come from about ``SAMPLE`` rows
-    per language, chosen by a hash of the text, so that equal tables give equal models.
+    Document frequencies count every row. Centroids come from about ``SAMPLE`` distinct
+    texts per language, or all if there are fewer, chosen by a hash of the text, so that
+    equal tables give equal models.
     """
     rows = texts.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     found = rows.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
@@ -103,10 +104,11 @@ def fit_languages(texts: DataFrame, text_column: str, language_column: str) -> L
     seen = np.array([totals.get(k, 0) for k in range(SLOTS)], np.float64)
     weights = np.log((1 + totals.get(SLOTS, 0)) / (1 + seen)).astype(np.float32) + np.float32(0.1)
 
-    shares = rows.groupBy("lang").agg(F.least(F.lit(1.0), SAMPLE / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.withColumn("place", place).join(F.broadcast(shares), "lang").where("place < share")
-    # Copies share a hash and count once, or a group of them could be the whole sample.
+    rows = rows.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30))
+    # Copies share a hash and count once, in the share and in the sample, or a group of them could be the whole sample.
+    distinct = rows.select("lang", "place").distinct()
+    shares = distinct.groupBy("lang").agg(F.least(F.lit(1.0), SAMPLE / F.count("*")).alias("share"))
+    sample = rows.join(F.broadcast(shares), "lang").where("place < share")
     sample = store(sample.select("lang", "place", "text").dropDuplicates(["lang", "place"]), "sample")
     centroids = sample.groupBy("lang").applyInArrow(_cluster(weights), "lang string, centroid binary, reach double")
     centroids = centroids.orderBy("lang", "centroid").collect()

@@ -131,6 +131,15 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.id: r.lang for r in identify_languages(rows, "id", "text", model).collect()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "es"}
 
 
+def test_many_copies_do_not_crowd_out_a_language(spark):
+    copies = spark.range(50_000).selectExpr("'hola' AS text", "'es' AS lang")
+    others = [(f"el gato {k} duerme en la casa", "es") for k in range(20)] + [(f"the cat {k} sleeps in the house", "en") for k in range(20)]
+    model = fit_languages(copies.union(spark.createDataFrame(others, "text string, lang string")), "text", "lang")
+    assert model.languages.count("es") > 1  # more than the copied text
+    rows = spark.createDataFrame([(1, "the house"), (2, "la casa")], "id int, text string")
+    assert {r.id: r.lang for r in identify_languages(rows, "id", "text", model).collect()} == {1: "en", 2: "es"}
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     found = queries.classify_quality(spark, medium_dir)
     rows = found.where("held_out").join(queries.table(spark, medium_dir, "labels"), "doc_id").collect()
