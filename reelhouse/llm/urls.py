@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.storage import store
 
-# Segments of a path that the tree tells apart; what follows belongs to the last of them.
+# Segments of a path that the tree tells apart, or more if a rule has more; what follows belongs to the last of them.
 DEPTH = 3
 # A segment without labels varies if a path has more than SIBLINGS values there, this one in fewer than SUPPORT URLs.
 SIBLINGS = 20
@@ -59,18 +59,19 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def learn_templates(paths: DataFrame) -> DataFrame:
+def learn_templates(paths: DataFrame, depth: int = DEPTH) -> DataFrame:
     """The ``template`` of each row of ``paths(host, path, n, blocked, allowed)``, and whether it is ``rejected``.
 
     ``n`` counts the URLs of a path, ``blocked`` and ``allowed`` those with a label.
     Templates without labelled URLs are not rejected. In a template, ``*`` stands for
-    segments with labels and ``?`` for those without.
+    segments with labels and ``?`` for those without. ``depth`` is the number of segments
+    told apart; where labels differ only further down, URLs share a template.
     """
     # A segment that is a star itself is written in its encoded form, as it is no wildcard.
     parts = F.filter(F.split(F.replace("path", F.lit("*"), F.lit("%2A")), "/"), lambda x: x != "")
     tree = paths.select("*", parts.alias("parts"), F.lit("").alias("template"))
     sums = [F.sum(c).alias(c) for c in ("n", "blocked", "allowed")]
-    for level in range(DEPTH):
+    for level in range(depth):
         part = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
         tree = tree.withColumn("part", part)
         branches = store(tree.groupBy("host", "template", "part").agg(*sums), "branches")
@@ -106,7 +107,8 @@ def judge_urls(pages: DataFrame, id_column: str, url_column: str, rules: list[Ru
         F.count_if(F.col("rule.verdict") == "block").alias("blocked"),
         F.count_if(F.col("rule.verdict") == "allow").alias("allowed"),
     )
-    learned = learn_templates(paths).select("host", "path", "template", F.when(F.col("rejected"), "block").otherwise("allow").alias("learned"))
+    depth = max([DEPTH, *(len([x for x in rule.path.split("/") if x]) for rule in rules)])
+    learned = learn_templates(paths, depth).select("host", "path", "template", F.when(F.col("rejected"), "block").otherwise("allow").alias("learned"))
     return urls.join(learned, ["host", "path"]).select(
         "id", "host", "path", F.col("rule.name").alias("rule"), "template", F.coalesce("rule.verdict", "learned").alias("verdict")
     )

@@ -117,6 +117,13 @@ def test_small_sections_do_not_share_the_template_of_blocked_ones(spark):
     assert len({r.template for r in found if r.rule is None}) == 1  # small sections still share one
 
 
+def test_pages_beside_a_deep_rule_are_allowed(spark):
+    urls = [f"http://a.net/a/b/c/{part}/{k}" for part in ("bad", "good") for k in range(20)]
+    rows = spark.createDataFrame(list(enumerate(urls)), "id int, url string")
+    found = judge_urls(rows, "id", "url", [Rule("block", "net", "/a/b/c/bad/")]).collect()
+    assert {r.id: r.verdict for r in found} == {k: "block" if k < 20 else "allow" for k in range(40)}
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = queries.identify_document_languages(spark, medium_dir)
     truth = queries.table(spark, medium_dir, "documents").select("doc_id", "lang")
