@@ -20,6 +20,7 @@ from reelhouse.llm.lines import drop_shared_lines
 from reelhouse.llm.quality import fit_quality, score_quality, text_statistics
 from reelhouse.llm.similar import near_duplicates
 from reelhouse.llm.storage import store
+from reelhouse.llm.suffixes import text_scores
 from reelhouse.llm.urls import Rule, judge_urls
 from reelhouse.llm.webpages import extract_text
 
@@ -146,3 +147,10 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
     return found.select(
         F.col("id").alias("doc_id"), held_out("id", 5, 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected"
     )
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by word counts alone and in context, learned outside the held-out seventh."""
+    found = text_scores(_texts(spark, data_dir), "doc_id", "text", ~held_out("doc_id", 7, 2))
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return found.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), *columns)
