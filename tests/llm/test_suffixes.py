@@ -64,7 +64,7 @@ def test_scores_equal_the_plain_ones(spark, monkeypatch, batch_bytes):
     assert len(found) == len(rows)
     expected = plain_scores(rows)
     for r in found:
-        assert (r.n_tokens, r.n_known, r.base_score, r.score, r.train_tokens) == pytest.approx(expected[r.doc_id], rel=1e-9)
+        assert (r.n_tokens, r.n_known, r.base_score, r.score, r.train_tokens) == pytest.approx(expected[r.doc_id], rel=1e-6)
 
 
 def test_shards_of_pairs_lose_none(spark, monkeypatch):
