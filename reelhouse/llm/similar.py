@@ -5,7 +5,9 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
 
 1. **Blocks.** The hash space is cut into more segments than two similar sets can
    have differing shingles, so they hold the same shingles in at least one. A
-   document emits one key per segment; documents that share a key are in one block.
+   document emits one key per segment and size band; documents that share a key are in one block
+   of that band. Texts of other sizes thus never join a block, however many passages
+   they share.
 2. **Signature trees.** In each block a tree over the documents' sets is traversed
    against itself (``signature_tree``), which finds the links.
 
@@ -30,7 +32,7 @@ from reelhouse.llm.signature_tree import link_sets
 from reelhouse.llm.storage import store, text_bytes
 from reelhouse.llm.wordsets import mix, shingle_sets
 
-# Text whose keys go to one shard, in bytes.
+# Keys that go to one shard, in bytes.
 SHARD_BYTES = 32 << 20
 
 # Documents whose shingles a task holds at once, and documents that send a common key once.
@@ -43,7 +45,10 @@ SORTED = 1 << 20
 # Shingles of the documents compared in one task.
 UNIT_SHINGLES = 2 << 20
 
-_KEYS = "doc_id long, n_shingles long, set_a long, set_b long, near array<long>, shard long, keys binary, owners binary"
+_KEYS = (
+    "doc_id long, n_shingles long, set_a long, set_b long, near array<struct<doc_id:long,band:long>>,"
+    " shard long, keys binary, owners binary"
+)
 
 
 @lru_cache
@@ -55,8 +60,8 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a sorted set of hashes, of which two similar sets share at least one, and the size band of each.
+def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set of hashes, of which two similar sets share at least one; the first byte is the size band.
 
     Similar sets of sizes a and b differ in at most (100 - percent) / (100 + percent)
     of a + b shingles. With ``spare`` more segments than that, they agree in ``spare``
@@ -64,7 +69,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.nda
     unrelated texts might share, and one common segment is left.
     """
     if not len(shingles):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     starts = _bands(percent)
     own = int(np.searchsorted(starts, len(shingles), "right")) - 1
     out = []
@@ -77,70 +82,87 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.nda
         content = np.zeros(n, np.uint64)
         content[weight > 0] = np.add.reduceat(mix(shingles), np.flatnonzero(np.diff(segment, prepend=-1)))
         used = np.argsort(weight, kind="stable")[spare - 1 :]
-        out.append(mix(content[used] + mix((used + (band << 32)).astype(np.uint64))))
-    return np.concatenate(out), np.repeat([own, own + 1], [len(x) for x in out])
+        key = mix(content[used] + mix((used + (band << 32)).astype(np.uint64)))
+        out.append(key >> np.uint64(8) | np.uint64(band << 56))
+    return np.concatenate(out)
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x, np.uint64).view(np.int64)
 
 
-def _packed(x: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of 64-bit values, first bytes first, which compresses well."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def _packed(x: np.ndarray) -> bytes:
+    """64-bit values, first bytes first, which compresses well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(x: np.ndarray, width: int) -> np.ndarray:
+def _unpacked(x: np.ndarray) -> np.ndarray:
     """The values whose first bytes, second bytes and so on are the rows of ``x``."""
-    out = np.zeros((x.shape[1], 8), np.uint8)
-    out[:, :width] = x.T
-    return out.view(np.int64).ravel()
+    return np.ascontiguousarray(x.T).view(np.uint64).ravel()
 
 
-def _emit(size: int, percent: int, shards: int):
+def _borders(docs: DataFrame, percent: int) -> np.ndarray:
+    """Where each band begins when the bands share the range from 0 to 1 by their expected keys."""
+    half = F.floor(2 * F.log2(F.octet_length("text") + F.lit(1)))
+    found = docs.where("text != ''").groupBy(half.alias("at")).agg(F.sum(F.octet_length("text")).alias("n")).collect()
+    weight = np.zeros(90)
+    for row in found:
+        weight[int(row["at"])] = row["n"]
+    below = np.append(0, np.cumsum(weight))
+    starts = _bands(percent)
+    # Texts have about six bytes a shingle. Those of a band send keys to it and to the next.
+    until = np.interp(2 * np.log2(6.0 * starts), np.arange(len(below)), below)
+    share = np.diff(until, prepend=0, append=until[-1])
+    share = share[1:] + share[:-1]
+    return np.append(0, np.cumsum(share) / max(1, share.sum()))
+
+
+def _emit(size: int, percent: int, shards: int, borders: np.ndarray):
+    near_type = pa.struct([("doc_id", pa.int64()), ("band", pa.int64())])
     schema = pa.schema(
         [(n, pa.int64()) for n in ("doc_id", "n_shingles", "set_a", "set_b")]
-        + [("near", pa.list_(pa.int64())), ("shard", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary())]
+        + [("near", pa.list_(near_type)), ("shard", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             ids = batch.column(0).to_numpy()
-            facts, keys, bands, owners = [], [], [], []
+            facts, keys, owners = [], [], []
             for start in range(0, len(ids), SLICE):
                 for row, shingles in enumerate(shingle_sets(batch.column(1).slice(start, SLICE), size), start):
-                    key, band = segment_keys(shingles, percent)
+                    key = segment_keys(shingles, percent)
                     sums = mix(shingles).sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5555)).sum(dtype=np.uint64)
                     facts.append((len(shingles), *sums))
                     keys.append(key)
-                    bands.append(band)
                     owners.append(np.full(len(key), row))
-            owner, band = np.concatenate(owners), np.concatenate(bands)
+            owner = np.concatenate(owners)
             keys, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-            near = np.unique(np.stack([owner, owner[first][back]]), axis=1) if len(owner) else np.zeros((2, 0), int)
+            band = (keys >> np.uint64(56)).astype(np.int64)
+            near = np.unique(np.stack([owner, owner[first][back], band[back]]), axis=1) if len(owner) else np.zeros((3, 0), int)
             near = near[:, near[0] != near[1]]
             at = np.searchsorted(near[0], np.arange(len(ids) + 1))
             count, set_a, set_b = zip(*facts)
+            links = pa.StructArray.from_arrays([pa.array(ids[near[1]], pa.int64()), pa.array(near[2], pa.int64())], fields=list(near_type))
             facts = {
                 "doc_id": ids,
                 "n_shingles": np.array(count),
                 "set_a": _signed(np.array(set_a, np.uint64)),
                 "set_b": _signed(np.array(set_b, np.uint64)),
-                "near": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids[near[1]], pa.int64())),
+                "near": pa.ListArray.from_arrays(pa.array(at, pa.int32()), links),
             }
             rows = [facts.get(f.name, pa.nulls(len(ids), f.type)) for f in schema]
             yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in rows], schema=schema)
 
-            # A band keeps to an eighth of the shards, or the links of a document would come from all of them.
-            spread = np.uint64(-(-shards // 8))
-            shard = ((mix(band[first].astype(np.uint64)) + (keys >> np.uint64(40)) % spread) % np.uint64(shards)).astype(np.int64)
+            # A band keeps to its part of the shards, or the links of a document would come from all of them.
+            place = (mix(keys) >> np.uint64(11)) / float(1 << 53)
+            shard = ((borders[band] + place * (borders[band + 1] - borders[band])) * shards).astype(np.int64) % shards
             order = np.lexsort((owner[first], shard))
             cut = np.searchsorted(shard[order], np.arange(shards + 1))
             parts = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
             sent = {
                 "shard": pa.array([k for k, _ in parts], pa.int64()),
-                "keys": pa.array([_packed(keys[x], 7) for _, x in parts], pa.binary()),
-                "owners": pa.array([_packed(ids[owner[first[x]]], 8) for _, x in parts], pa.binary()),
+                "keys": pa.array([_packed(keys[x]) for _, x in parts], pa.binary()),
+                "owners": pa.array([_packed(ids[owner[first[x]]]) for _, x in parts], pa.binary()),
             }
             yield pa.RecordBatch.from_arrays([sent.get(f.name, pa.nulls(len(parts), f.type)) for f in schema], schema=schema)
 
@@ -163,26 +185,29 @@ def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Documents that keys connect, directly or not, each with one of them.
+    """Documents that keys of one band connect, directly or not, each with one of them.
 
-    Keys are sorted ``SORTED`` at a time, apart by their first byte, so that a task holds
+    Keys are sorted ``SORTED`` at a time, apart by their last byte, so that a task holds
     little beyond the packed keys.
     """
     packs = [
-        (np.frombuffer(k.as_buffer(), np.uint8).reshape(7, -1), np.frombuffer(o.as_buffer(), np.uint8).reshape(8, -1))
-        for k, o in zip(table["keys"], table["owners"])
+        tuple(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1) for x in pair) for pair in zip(table["keys"], table["owners"])
     ]
     pieces = min(256, 1 + sum(k.shape[1] for k, _ in packs) // SORTED)
-    a = b = np.zeros(0, np.int64)
+    links = {}
     for piece in range(pieces):
         chosen = [k[0] % pieces == piece for k, _ in packs]
-        keys = np.concatenate([_unpacked(k[:, x], 7) for (k, _), x in zip(packs, chosen)])
-        owners = np.concatenate([_unpacked(o[:, x], 8) for (_, o), x in zip(packs, chosen)])
+        keys = np.concatenate([_unpacked(k[:, x]) for (k, _), x in zip(packs, chosen)])
+        owners = np.concatenate([_unpacked(o[:, x]) for (_, o), x in zip(packs, chosen)]).view(np.int64)
         order = np.argsort(keys, kind="stable")
         keys, owners = keys[order], owners[order]
         same = keys[1:] == keys[:-1]
-        a, b = _stars(np.concatenate([a, owners[:-1][same]]), np.concatenate([b, owners[1:][same]]))
-    return pa.table({"a": a, "b": b})
+        a, b, band = owners[:-1][same], owners[1:][same], (keys[1:][same] >> np.uint64(56)).astype(np.int64)
+        for k in np.unique(band).tolist():
+            before = links.get(k, (a[:0], b[:0]))
+            links[k] = _stars(np.concatenate([before[0], a[band == k]]), np.concatenate([before[1], b[band == k]]))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *(x[side] for x in links.values())]) for side in (0, 1))
+    return pa.table({"a": a, "b": b, "band": np.repeat(np.array([*links], np.int64), [len(x[0]) for x in links.values()])})
 
 
 def _solve(size: int, percent: int):
@@ -209,7 +234,7 @@ def _across(split: DataFrame, found: DataFrame, docs: DataFrame, size: int, perc
     then all documents outside their block's largest group are compared with every
     unit. Any two documents of different groups thus meet.
     """
-    inside = found.join(split.select(F.col("doc_id").alias("a"), "unit", "units"), "a")
+    inside = found.join(split.select("block", F.col("doc_id").alias("a"), "unit", "units"), ["block", "a"])
     groups = inside.groupBy("block", "unit", "b").agg(F.count("*").alias("n"))
     heads = groups.groupBy("block", "unit").agg(F.max(F.struct("n", "b"))["b"].alias("doc_id"))
     heads = heads.select("block", F.lit(0).alias("unit"), F.lit(0).alias("part"), "doc_id", F.lit(False).alias("probe"))
@@ -244,18 +269,23 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, words: in
     Returns ``doc_id``, ``n_shingles`` and ``component_id``.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    shards = max(1, text_bytes(docs, "text") // SHARD_BYTES)
-    emitted = store(docs.mapInArrow(_emit(words, percent, shards), _KEYS), "keys")
+    # A text has about one key per segment in either band, and 16 bytes travel with a key.
+    shards = 1 + text_bytes(docs, "text") * 13 * (100 - percent) // (100 + percent) // SHARD_BYTES
+    emitted = store(docs.mapInArrow(_emit(words, percent, shards, _borders(docs, percent)), _KEYS), "keys")
     facts = emitted.where("shard is null").select("doc_id", "n_shingles", "set_a", "set_b", "near")
     packed = emitted.where("shard is not null").select("shard", "keys", "owners")
-    edges = packed.groupBy("shard").applyInArrow(_shared, "a long, b long")
-    edges = edges.union(facts.select("doc_id", F.explode("near")))
-    blocks = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("root").alias("block"))
+    edges = packed.groupBy("shard").applyInArrow(_shared, "a long, b long, band long")
+    edges = edges.union(facts.select(F.col("doc_id").alias("a"), F.explode("near").alias("near")).select("a", "near.*"))
+    edges = edges.select(*[F.struct(F.col(x).alias("doc_id"), "band").alias(x) for x in ("a", "b")])
+    blocks = connected_components(edges).select("node.*", F.xxhash64("root").alias("block"))
     members = store(facts.drop("near").join(blocks, "doc_id"), "members")
 
-    sets = members.groupBy("block", "set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    sizes = sets.groupBy("block").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / UNIT_SHINGLES).alias("units"))
-    work = sets.join(sizes.where("n > 1"), "block").withColumn("unit", F.pmod("set_a", "units"))
+    sets = members.groupBy("block", "band", "set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    units = F.ceil(F.sum("n_shingles") / UNIT_SHINGLES).alias("units")
+    sizes = sets.groupBy("block", "band").agg(F.count("*").alias("n"), F.max("n_shingles").alias("most"), units)
+    # Where all sets are of the band below, a block of that band holds them too.
+    start = F.get(F.array(*[F.lit(int(x)) for x in _bands(percent)]), "band")
+    work = sets.join(sizes.where((F.col("n") > 1) & (F.col("most") >= start)).drop("band", "most"), "block").withColumn("unit", F.pmod("set_a", "units"))
     work = store(work.select("block", "unit", "units", "doc_id", "n_shingles"), "work")
     units = work.select("block", "unit", F.lit(0).alias("part"), "doc_id", F.lit(False).alias("probe"))
     links = store(_links(units, docs, words, percent), "links")
@@ -267,6 +297,6 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, words: in
     least = roots.groupBy("root").agg(F.min("node").alias("least"))
     roots = roots.join(least, "root").select(F.col("node").alias("doc_id"), "least")
     keys = ["set_a", "set_b", "n_shingles"]
-    classes = sets.join(roots, "doc_id").select(*keys, "least")
-    found = members.join(classes, keys).select("doc_id", "least")
+    classes = sets.join(roots, "doc_id").select(*keys, "least").distinct()
+    found = members.select("doc_id", *keys).distinct().join(classes, keys).select("doc_id", "least")
     return facts.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

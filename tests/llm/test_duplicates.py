@@ -54,7 +54,7 @@ def test_similar_sets_share_a_key():
             b = np.unique(np.concatenate([rng.permutation(a)[less:], rng.integers(0, 1 << 63, more, dtype=np.uint64)]))
             common = len(np.intersect1d(a, b))
             if common and 100 * common >= percent * (len(a) + len(b) - common):
-                keys = (similar.segment_keys(x, percent)[0] for x in (a, b))
+                keys = (similar.segment_keys(x, percent) for x in (a, b))
                 assert len(np.intersect1d(*keys))
 
 
@@ -147,8 +147,8 @@ def test_keys_sorted_in_pieces_connect_the_same_documents(monkeypatch, at_once):
     rng = np.random.default_rng(5)
     keys, owners = rng.integers(0, 400, (3, 60)), rng.integers(0, 150, (3, 60))
     packed = {
-        "keys": [similar._packed(k, 7) for k in keys] + [b""],
-        "owners": [similar._packed(o, 8) for o in owners] + [b""],
+        "keys": [similar._packed(k) for k in keys] + [b""],
+        "owners": [similar._packed(o) for o in owners] + [b""],
     }
     found = similar._shared(pa.table({name: pa.array(x, pa.binary()) for name, x in packed.items()}))
 
@@ -158,3 +158,10 @@ def test_keys_sorted_in_pieces_connect_the_same_documents(monkeypatch, at_once):
         for a, b in pairs:
             least[a] = least[b] = min(least[a], least[b])
     assert dict(zip(found["a"].to_pylist(), found["b"].to_pylist())) == {a: b for a, b in least.items() if a != b}
+
+
+def test_keys_connect_only_documents_of_their_band():
+    band = 1 << 56
+    keys, owners = np.array([5, 5, band + 5, band + 5, 2 * band + 7]), np.array([1, 2, 2, 3, 3])
+    found = similar._shared(pa.table({"keys": [similar._packed(keys)], "owners": [similar._packed(owners)]}))
+    assert sorted(zip(*(found[c].to_pylist() for c in ("band", "b", "a")))) == [(0, 1, 2), (1, 2, 3)]
