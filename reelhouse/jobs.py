@@ -9,6 +9,9 @@ folder is only read. Load queries use today's date in UTC as the load date.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,11 @@ from reelhouse.operators.film_list import upsert_films as upsert
 from reelhouse.operators.joins import materialize
 from reelhouse.operators.responses import latest_responses as latest_of
 from reelhouse.operators.responses import tagged_latest
+from reelhouse.operators.segments import customer_segments as segment_customers
+from reelhouse.plans.backfill import warehouse_backfill as run_backfill
 from reelhouse.plans.catalogue import Catalogue, build_catalogue, sold_catalogue, walk_catalogue
 from reelhouse.plans.film_catalog import film_catalog_load as run_film_catalog
+from reelhouse.plans.quarantine import quarantine_reload as run_quarantine_reload
 from reelhouse.plans.sales_by_film import QUARANTINE, LoadTables, today_utc
 from reelhouse.plans.sales_by_film import sales_by_film_load as run_sales_by_film
 from reelhouse.sources import files
@@ -35,6 +41,9 @@ from reelhouse.sources.tables import read_fetch_log, read_film_register, read_qu
 from reelhouse.sources.versioned import VersionedTable
 from reelhouse.streaming import sales as streams
 
+# Dates whose loads a rebuild of the warehouse replays: the ends of the years that the sales span.
+BACKFILL_DATES = tuple(dt.date(year, 12, 31) for year in range(2019, 2023))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -138,6 +147,11 @@ def related_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.related_posters(_dw(spark, data_dir))
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by the age of the films and the price of the posters they buy."""
+    return segment_customers(_dw(spark, data_dir))
+
+
 def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales set aside per load and reason, to watch data quality over time."""
     return summaries.quarantine_trend(read_quarantined(spark, table_path(data_dir, "quarantined_sales")))
@@ -415,6 +429,19 @@ def sales_by_film_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sales_by_film(spark, run_tables(spark, data_dir, "sales_by_film_load"))
 
 
+def warehouse_backfill(spark: SparkSession, data_dir: str, load_dates: Sequence[dt.date] = BACKFILL_DATES) -> DataFrame:
+    """The warehouse rebuilt from nothing by replaying the loads of several past dates."""
+    return run_backfill(spark, run_tables(spark, data_dir, "warehouse_backfill"), load_dates)
+
+
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse with the quarantined sales whose poster names a ship after all."""
+    tables = run_tables(spark, data_dir, "quarantine_reload")
+    register = f"{files.new_run_folder(spark, 'quarantined_sales')}/quarantined_sales"
+    quarantined = VersionedTable(spark, register, schemas.QUARANTINED, initial=table_path(data_dir, "quarantined_sales"))
+    return run_quarantine_reload(spark, tables, quarantined, today_utc())
+
+
 def film_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older job: the film list after upserting every film of a sold starship."""
     register = VersionedTable(

@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Folders that this process wrote, the only ones it may remove.
+_own: set[str] = set()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -47,8 +51,21 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def mark_own(path: str) -> str:
+    """Note a folder that this process is about to write, so that it may remove it later."""
+    _own.add(path)
+    return path
+
+
+def is_own(path: str) -> bool:
+    """Whether this process wrote the folder, or one around it."""
+    return any(path == own or path.startswith(f"{own}/") for own in _own)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process wrote in the current run (callers pass only such paths)."""
+    """Remove a folder that this process wrote; any other is refused."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not written by this run")
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -75,4 +92,4 @@ def workspace(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables under the shared workspace."""
-    return f"{workspace(spark).rstrip('/')}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
+    return mark_own(f"{workspace(spark).rstrip('/')}/reelhouse/{label}-{uuid.uuid4().hex[:12]}")

@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.sources import files
@@ -91,7 +92,7 @@ class VersionedTable:
     def _next_path(self) -> tuple[int, str]:
         numbers = [v.number for v in self.versions()]
         number = (max(numbers) if numbers else 0) + 1
-        return number, f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        return number, files.mark_own(f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:12]}")
 
     def publish(self, df: DataFrame) -> str:
         """Write ``df`` as a new version and mark it complete after all rows are written.
@@ -123,6 +124,30 @@ class VersionedTable:
             files.touch(self.spark, f"{path}/{marker}")
         files.touch(self.spark, f"{path}/{COMPLETE}")
 
+    def history(self) -> DataFrame:
+        """All rows of every complete version, with the version's number in ``version``."""
+        found = empty(self.spark, T.StructType([T.StructField("version", T.IntegerType()), *self.schema.fields]))
+        for v in self.versions():
+            if v.complete and not v.dropped:
+                rows = read_declared(self.spark, v.path, self.schema)
+                found = found.unionByName(rows.withColumn("version", F.lit(v.number)))
+        return found
+
+    def retire(self, keep: int) -> list[str]:
+        """Remove unfinished versions and all but the ``keep`` newest complete ones, oldest first.
+
+        Versions that another run wrote stay, and their folders are returned.
+        """
+        if keep < 1:
+            raise ValueError("at least one complete version must stay")
+        versions = self.versions()
+        kept = {v.path for v in [v for v in versions if v.complete][-keep:]}
+        gone = [v.path for v in versions if v.path not in kept]
+        for path in gone:
+            if files.is_own(path):
+                files.remove_own(self.spark, path)
+        return [path for path in gone if not files.is_own(path)]
+
     def remove_version(self, path: str) -> None:
         """Remove a version folder that this run wrote itself."""
         files.remove_own(self.spark, path)
