@@ -35,7 +35,7 @@ DEPTH = 60
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^<>"'])*+)>""", re.S
 )
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
 
 # Elements whose content is not markup, without content, and that start a block of text.
 _RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
@@ -50,6 +50,9 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
 _HOLDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 _MAIN = ("article", "main")
 
+# Names that say which other parts a page has, not what the element is.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without|hide|show)-\S*")
+
 # Elements, and words in class, id and role, of what is not main text.
 _APART = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 _WORDS = set(
@@ -89,9 +92,15 @@ class Line(NamedTuple):
     digest: str
 
 
-def _key(name: str, rest: str) -> tuple[str, set[str]]:
-    named = " ".join(a or b or c for a, b, c in _NAMED.findall(rest)).lower() if "=" in rest else ""
-    return f"{name} {re.sub('[0-9]+', '#', named)}".strip(), set(re.split(r"[^a-z]+", named))
+def _key(name: str, rest: str, inside: bool) -> tuple[str, set[str]]:
+    """An element's key, and the words that it is named by.
+
+    In an article an id is often made of a heading, so only an id of one word counts there.
+    """
+    found = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMED.findall(rest)] if "=" in rest else []
+    named = " ".join(value for _, value in found)
+    words = " ".join(value for kind, value in found if not inside or kind != "id" or value.isalpha())
+    return f"{name} {re.sub('[0-9]+', '#', named)}".strip(), set(re.split(r"[^a-z]+", _LAYOUT.sub("", words)))
 
 
 def parse(html: str) -> tuple[Slot, list[Line]]:
@@ -140,15 +149,16 @@ def parse(html: str) -> tuple[Slot, list[Line]]:
         names.append(name)
         open_names[name] += 1
         if len(path) < DEPTH:
-            key, words = _key(name, m["rest"])
+            inside = any(open_names[x] for x in _MAIN)  # a header in an article is its own
+            key, words = _key(name, m["rest"], inside)
             over = path[-1]
             slot = over.below.get(key)
             if slot is None:
-                inside = any(open_names[x] for x in _MAIN)  # a header in an article is its own
                 apart = name in _APART or name == "header" and not inside
                 if name not in (*_MAIN, "body", "html"):
                     apart |= bool(words & (_WORDS - {"header", "banner"} if inside else _WORDS))
-                slot = over.below[key] = Slot(key, over.apart or apart)
+                # Whatever the elements around the main part are named, they are not apart from it.
+                slot = over.below[key] = Slot(key, (over.apart or apart) and name != "main")
             slot.elements += 1
             path.append(slot)
     text(html[at:])
@@ -238,19 +248,24 @@ def main_text(html: str | None, wrapper: list | None = None) -> str:
         for i, j in pairs:
             compare(below[i], known[5][j])
 
+    def listed(line: Line) -> bool:
+        """Whether the line is one of a list of links."""
+        known = places.get(line.slots[-1])
+        return known is not None and known[4] > LINKS * known[3] and known[6] >= 2 * known[1]
+
     def varies(line: Line) -> bool:
         known = places.get(line.slots[-1])
-        if known is None:
-            return True
-        links = known[4] > LINKS * known[3] and known[6] >= 2 * known[1]
-        return not links and not (known[1] >= AGREE and line.digest in known[2])
+        return known is None or known[1] < AGREE or line.digest not in known[2]
 
     def size(some: list[Line]) -> int:
         return sum(len(x.text) for x in some)
 
     if wrapper:
         compare(root, wrapper)
-    found = [x for x in lines if varies(x)] or lines
+    found = [x for x in lines if not listed(x)]
+    # Pages that share most of their text are copies of an article; a template's lines are fewer.
+    own = [x for x in found if varies(x)]
+    found = (own if 3 * size(own) >= size(found) else found) or lines
     # Teasers beside a longer text are not part of it; an article with less text than the rest may be a teaser itself.
     rest = [x for x in found if not any(s.card for s in x.slots)]
     if 2 * size(rest) > size(found):

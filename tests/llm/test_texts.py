@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 
 from reelhouse.llm import bpe, personal, queries, webpages
@@ -91,6 +92,27 @@ def test_article_is_kept_without_menus_and_broken_markup_ends_soon():
         webpages.main_text(part * 20_000)
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="layout has-sidebar"><article><p>One<p>Two</article><div class="sidebar">Menu</div></div>',
+        '<div class="no-sidebar"><main><p>One<p>Two</main></div><div class="cookie-notice">We use cookies</div>',
+        '<div class="menu-page"><main><p>One<p>Two</main>Menu</div>',
+        '<article><h2 id="related-work">One</h2><section id="search-methods">Two</section><section id="comments">No</section></article>',
+        '<article><p>One<p>Two<div class="related-posts">More</div></article>',
+    ],
+)
+def test_names_of_layouts_and_headings_drop_no_text(html):
+    assert webpages.main_text(html) == "One\nTwo"
+
+
+def test_copies_of_one_article_keep_their_text(spark):
+    page = "<nav><a href=/>Home</a></nav><article><h1>Same title</h1><p>A long passage that all copies have.<p>Another of them.<p>Copy {}</article>"
+    pages = spark.createDataFrame([(k, f"http://a.b/{k}", page.format(k)) for k in range(6)], "id int, url string, html string")
+    texts = {r.page.id: r.text for r in webpages.extract_text(pages, "url", "html").collect()}
+    assert texts == {k: f"Same title\nA long passage that all copies have.\nAnother of them.\nCopy {k}" for k in range(6)}
+
+
 def test_url_rules_and_templates(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("block", "net", "/es/")]
     urls = [None, "no", "HTTP://A.NET/es/x?y", "x://a.com", "x://www.example.com/en/1#top", "x://bnet/es/1", "x://net/de/1"]
