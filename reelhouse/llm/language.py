@@ -145,13 +145,14 @@ def _nearest(model: LanguageModel):
 def identify_languages(docs: DataFrame, id_column: str, text_column: str, model: LanguageModel) -> DataFrame:
     """Every document's ``id`` with the nearest language, the cosine as ``score``, and whether it is too far.
 
-    Texts that are null or hold no letter are ``und`` with score 0. ``rejected`` marks
+    Texts that are null or hold no letter are ``und`` with score 0, and so are all texts if
+    the model was given nothing to learn from. ``rejected`` marks
     them and texts unlike any learned language; callers decide what to do with those.
     Other columns are not read; an empty table gives an empty result.
     """
-    if not model.languages:
-        raise ValueError("the model has learned no language")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    if not model.languages:
+        return docs.select("id", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(_nearest(model), f"id {kind}, lang string, score double, rejected boolean")
 

@@ -61,7 +61,11 @@ def statistics(texts: pa.Array) -> np.ndarray:
 
 
 def text_statistics(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every document's ``id`` with the array of its ``STATISTICS``. Other columns are not read."""
+    """Every document's ``id`` with the array of its ``STATISTICS``.
+
+    A null text counts as empty, whose statistics are defined too. Other columns are not
+    read; an empty table gives an empty result.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,12 +122,15 @@ def _isotonic(good: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def fit_quality(rows: DataFrame) -> QualityModel:
-    """Learn from ``rows(statistics, label)``, all of them; rows without a label are left out."""
+    """Learn from ``rows(statistics, label)``, all of them; rows without a label are left out.
+
+    With nothing to learn from, the model is undecided: it gives every text a chance of 0.5.
+    """
     rows = rows.select("statistics", F.col("label").cast("double").alias("label")).dropna()
     m, d = len(STATISTICS), FEATURES + 1
     total = _summed(rows, lambda x, y: np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)]), 2 * m + 1)
     if not total[0]:
-        raise ValueError("no labelled rows to learn from")
+        return QualityModel(np.zeros(m), np.ones(m), np.zeros(d), np.zeros(1), np.full(1, 0.5))
     mean = total[1 : m + 1] / total[0]
     spread = np.sqrt(np.maximum(total[m + 1 :] / total[0] - mean**2, 1e-6))
 
