@@ -19,17 +19,23 @@ ARRAY_OF_STRINGS = "array<string>"
 def json_object(text: Column) -> Column:
     """The text as a JSON object of raw values; NULL when it is anything else.
 
-    ``from_json`` reads the first value and ignores what follows it. As the only
-    element of an array, a text with more after its object is no longer valid, or
-    gives more than one element.
+    ``from_json`` reads the first value and ignores what follows it. So the text is read as
+    the first of two elements, of which the second marks the end with the text's hash:
+    whatever the text has after its object, the array then differs.
     """
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ARRAY_OF_OBJECTS, {"allowSingleQuotes": "false"})
-    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    mark = F.xxhash64(text).cast("string")
+    whole = F.concat(F.lit("["), text, F.lit(',{"":"'), mark, F.lit('"}]'))
+    read = F.from_json(whole, ARRAY_OF_OBJECTS, {"allowSingleQuotes": "false"})
+    return F.when((F.size(read) == 2) & (F.try_element_at(F.get(read, F.lit(1)), F.lit("")) == mark), F.get(read, F.lit(0)))
 
 
 def json_array_of_objects(text: Column) -> Column:
-    """A JSON array as an array of maps, NULL for each element that is not an object; NULL when it is no array."""
-    return F.transform(F.from_json(text, ARRAY_OF_STRINGS), json_object)
+    """A JSON array as an array of maps, NULL for each element that is not an object; NULL when it is no array.
+
+    A string whose content looks like an object is still a string, which only its variant tells.
+    """
+    kinds = F.transform(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"), F.schema_of_variant)
+    return F.zip_with(json_strings(text), kinds, lambda e, kind: F.when(kind.startswith("OBJECT"), json_object(e)))
 
 
 def json_strings(text: Column) -> Column:
