@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import materialize
+
 
 def null_pattern(keys: Sequence[str]) -> Column:
     """A bit mask of which key columns are NULL (bit i for keys[i])."""
@@ -51,9 +53,11 @@ def patterns_present(df: DataFrame, keys: Sequence[str]) -> list[int]:
 def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key tuple is ``NOT IN`` the key tuples of ``right``.
 
-    Repeated left rows are kept; an empty right side blocks nothing.
+    Repeated left rows are kept; an empty right side blocks nothing. The right side is read
+    once, for its distinct keys; these are stored, and every blocker table comes from them.
     """
     keys = list(keys)
+    right = materialize(right.select(*keys).distinct())
     # Both sides' patterns in one bounded aggregate (at most 2 * 2^len(keys) rows).
     found = (
         left.select(F.lit(0).alias("side"), null_pattern(keys).alias("p"))
@@ -78,7 +82,9 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
             # small (partial keys such as film and poster usually are) and otherwise
             # keeps the sort-merge join, splitting partitions that a hot key inflates.
             if (rp, cols) not in blockers:
-                blockers[(rp, cols)] = right.where(has_pattern(keys, rp)).select(*cols).distinct()
+                blocking = right.where(has_pattern(keys, rp)).select(*cols)
+                whole = len(cols) + rp.bit_count() == len(keys)  # nothing but NULLs was left out
+                blockers[(rp, cols)] = blocking if whole else blocking.distinct()
             part = part.join(blockers[(rp, cols)], list(cols), "left_anti")
         if not blocked:
             parts.append(part.select(*left.columns))
