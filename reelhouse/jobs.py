@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import catalogue as cat
-from reelhouse.operators import checks, diagnostics, merge, summaries
+from reelhouse.operators import audience, checks, diagnostics, history, merge, summaries
 from reelhouse.operators.enrich import relevant_sales as to_batch
 from reelhouse.operators.enrich import stage_sales, unmatched_sales
 from reelhouse.operators.extract import distinct_extract as extract_of
@@ -31,7 +31,9 @@ from reelhouse.operators.responses import tagged_latest
 from reelhouse.operators.segments import customer_segments as segment_customers
 from reelhouse.plans.backfill import warehouse_backfill as run_backfill
 from reelhouse.plans.catalogue import Catalogue, build_catalogue, sold_catalogue, walk_catalogue
+from reelhouse.plans.erasure import erase_customers
 from reelhouse.plans.film_catalog import film_catalog_load as run_film_catalog
+from reelhouse.plans.key_repair import repair_keys
 from reelhouse.plans.quarantine import quarantine_reload as run_quarantine_reload
 from reelhouse.plans.sales_by_film import QUARANTINE, LoadTables, today_utc
 from reelhouse.plans.sales_by_film import sales_by_film_load as run_sales_by_film
@@ -144,7 +146,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each poster, the ten others that share most of its buyers, to recommend posters."""
-    return summaries.related_posters(_dw(spark, data_dir))
+    return audience.related_posters(_dw(spark, data_dir))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per customer, posters they lack whose buyers overlap most with those of one they have."""
+    return audience.customer_recommendations(_dw(spark, data_dir), k)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,12 +441,49 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, load_dates: Sequence[
     return run_backfill(spark, run_tables(spark, data_dir, "warehouse_backfill"), load_dates)
 
 
+def _quarantined(spark: SparkSession, d: str) -> VersionedTable:
+    root = f"{files.new_run_folder(spark, 'quarantined_sales')}/quarantined_sales"
+    return VersionedTable(spark, root, schemas.QUARANTINED, initial=table_path(d, "quarantined_sales"))
+
+
 def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse with the quarantined sales whose poster names a ship after all."""
     tables = run_tables(spark, data_dir, "quarantine_reload")
-    register = f"{files.new_run_folder(spark, 'quarantined_sales')}/quarantined_sales"
-    quarantined = VersionedTable(spark, register, schemas.QUARANTINED, initial=table_path(data_dir, "quarantined_sales"))
-    return run_quarantine_reload(spark, tables, quarantined, today_utc())
+    return run_quarantine_reload(spark, tables, _quarantined(spark, data_dir), today_utc())
+
+
+def warehouse_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse with one row per film, poster and customer; the other rows are kept apart."""
+    tables = run_tables(spark, data_dir, "warehouse_key_repair")
+    taken_out = VersionedTable(spark, f"{tables.warehouse.root}-taken-out", schemas.TAKEN_OUT)
+    return repair_keys(tables.warehouse, taken_out)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cust_ids: Sequence[int] | None = None) -> DataFrame:
+    """What the warehouse and the quarantine hold once customers are erased, by default those gone from the source."""
+    tables, quarantined = run_tables(spark, data_dir, "customer_erasure"), _quarantined(spark, data_dir)
+    erase_customers(tables, quarantined, None if cust_ids is None else spark.createDataFrame([(c,) for c in cust_ids], "cust_id long"))
+    left = [
+        tables.warehouse.read().withColumn("source_table", F.lit("film_sales_dw")),
+        quarantined.read().withColumn("source_table", F.lit("quarantined_sales")),
+    ]
+    return left[0].unionByName(left[1], allowMissingColumns=True).select("source_table", *schemas.WAREHOUSE_COLUMNS, "load_date", "reason")
+
+
+def warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each warehouse key with the period it held, from the warehouse and the source together."""
+    table = VersionedTable(spark, f"{files.new_run_folder(spark, 'warehouse_history')}/film_sales_history", schemas.HISTORY)
+    batch, _ = _batch(spark, data_dir, stored=False)
+    table.publish(history.version_history(_dw(spark, data_dir), batch))
+    return table.read()
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and poster, the customers that are missing, outdated or no longer in the source after a load."""
+    batch, catalogue = _batch(spark, data_dir)
+    warehouse = run_tables(spark, data_dir, "load_reconciliation").warehouse
+    warehouse.publish(merge.warehouse_merge(warehouse.read(), batch, today_utc(), film_dates=catalogue.film_dates()))
+    return history.load_reconciliation(warehouse.read(), batch)
 
 
 def film_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,22 +136,3 @@ def film_price_by_release_decade(dw: DataFrame) -> DataFrame:
 def quarantine_trend(quarantined: DataFrame) -> DataFrame:
     """Per load date and reason: the distinct sales set aside. A restarted load may have written a sale twice."""
     return quarantined.distinct().groupBy("load_date", "reason").agg(F.count(F.lit(1)).alias("n_sales"))
-
-
-def related_posters(dw: DataFrame, k: int = 10) -> DataFrame:
-    """Per poster the ``k`` others whose buyers overlap most with its own.
-
-    Similarity is the number of common buyers over that of buyers of either. Ties go
-    to more common buyers, then to the first name. A customer adds at most one row per
-    poster, so the pairs of one customer are bounded by the posters on offer.
-    """
-    bought = dw.select("poster_content", "cust_id").dropna().distinct()
-    buyers = bought.groupBy("poster_content").agg(F.count(F.lit(1)).alias("n"))
-    others = bought.select(F.col("poster_content").alias("related_poster"), "cust_id")
-    pairs = bought.join(others, "cust_id").where("poster_content != related_poster")
-    shared = pairs.groupBy("poster_content", "related_poster").agg(F.count(F.lit(1)).alias("n_shared"))
-    sized = shared.join(buyers, "poster_content").join(buyers.toDF("related_poster", "m"), "related_poster")
-    scored = sized.withColumn("similarity", F.col("n_shared") / (F.col("n") + F.col("m") - F.col("n_shared")))
-    best = Window.partitionBy("poster_content").orderBy(F.desc("similarity"), F.desc("n_shared"), "related_poster")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("poster_content", "rank", "related_poster", "n_shared", "similarity")

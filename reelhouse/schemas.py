@@ -70,6 +70,23 @@ EXTRACT = T.StructType(
 # Sales that earlier loads set aside, one row per load and sale.
 QUARANTINED = T.StructType([T.StructField("load_date", T.DateType()), *EXTRACT.fields, T.StructField("reason", T.StringType())])
 
+# Rows that a repair of the warehouse's key took out.
+TAKEN_OUT = T.StructType([*WAREHOUSE.fields, T.StructField("reason", T.StringType())])
+
+# The history of the warehouse: one row per key and version, with the period it held.
+HISTORY = T.StructType(
+    [
+        T.StructField("film_name", T.StringType()),
+        T.StructField("poster_content", T.StringType()),
+        T.StructField("cust_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+        T.StructField("price", PRICE),
+        T.StructField("sales_rep", T.StringType()),
+        T.StructField("promo_code", T.StringType()),
+    ]
+)
+
 # The stage: each distinct sale once per film of its poster's ship.
 STAGE = T.StructType(
     [

@@ -40,6 +40,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def base_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, failing if it already exists."""
     fs, p = _fs(spark, path)

@@ -394,7 +394,6 @@ UNION ALL
 SELECT DISTINCT 'film_docs', url, attempt, problem FROM doc_checks WHERE problem IS NOT NULL
 """
 
-# Each query with a fixed result, by name.
 QUARANTINE_TREND_SQL = """
 SELECT load_date, reason, count(*) AS n_sales
 FROM (SELECT DISTINCT * FROM quarantined_sales)
@@ -416,7 +415,88 @@ FROM scored WHERE s > 0
 QUALIFY rank <= 10
 """
 
+CUSTOMER_RECOMMENDATIONS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT poster_content AS p, cust_id FROM film_sales_dw WHERE poster_content IS NOT NULL AND cust_id IS NOT NULL
+), names AS (SELECT p, count(*) AS n FROM bought GROUP BY p),
+shared AS (SELECT x.p, y.p AS q, count(*) AS s FROM bought x JOIN bought y USING (cust_id) WHERE x.p <> y.p GROUP BY x.p, y.p),
+scored AS (
+  SELECT s.p, s.q, s.s / (a.n + b.n - s.s) AS similarity, b.n AS buyers
+  FROM shared s JOIN names a ON a.p = s.p JOIN names b ON b.p = s.q
+), candidates AS (
+  SELECT b.cust_id, s.q, s.similarity, s.buyers, b.p
+  FROM bought b JOIN scored s ON s.p = b.p ANTI JOIN bought o ON o.cust_id = b.cust_id AND o.p = s.q
+  QUALIFY row_number() OVER (PARTITION BY b.cust_id, s.q ORDER BY s.similarity DESC, b.p) = 1
+)
+SELECT cust_id, CAST(row_number() OVER (PARTITION BY cust_id ORDER BY similarity DESC, buyers DESC, q) AS INTEGER) AS rank,
+       q AS poster_content, similarity AS score, p AS because_of
+FROM candidates
+QUALIFY rank <= 10
+"""
+
+WAREHOUSE_KEY_REPAIR_SQL = f"""
+SELECT {WAREHOUSE_COLUMNS} FROM film_sales_dw
+WHERE film_name IS NOT NULL AND poster_content IS NOT NULL AND cust_id IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY film_name, poster_content, cust_id
+  ORDER BY source_timestamp DESC NULLS LAST, price DESC NULLS LAST, sales_rep DESC NULLS LAST,
+           promo_code DESC NULLS LAST, "timestamp" DESC NULLS LAST, date_filmed DESC NULLS LAST) = 1
+"""
+
+CUSTOMER_ERASURE_SQL = """
+SELECT 'film_sales_dw' AS source_table, film_name, date_filmed, poster_content, price, sales_rep, promo_code,
+       "timestamp", cust_id, source_timestamp, NULL AS load_date, NULL AS reason
+FROM film_sales_dw WHERE cust_id IS NULL OR cust_id IN (SELECT cust_id FROM poster_sales WHERE cust_id IS NOT NULL)
+UNION ALL
+SELECT 'quarantined_sales', NULL, NULL, poster_content, price, sales_rep, promo_code, NULL, cust_id, source_timestamp, load_date, reason
+FROM quarantined_sales WHERE cust_id IS NULL OR cust_id IN (SELECT cust_id FROM poster_sales WHERE cust_id IS NOT NULL)
+"""
+
+WAREHOUSE_HISTORY_SQL = _STAGE + """,
+versions AS (
+  SELECT film_name, poster_content, cust_id, source_timestamp, price, sales_rep, promo_code FROM batch
+  UNION ALL
+  SELECT film_name, poster_content, cust_id, source_timestamp, price, sales_rep, promo_code FROM film_sales_dw
+), chosen AS (
+  SELECT * FROM versions
+  WHERE film_name IS NOT NULL AND poster_content IS NOT NULL AND cust_id IS NOT NULL AND source_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY film_name, poster_content, cust_id, source_timestamp
+    ORDER BY price DESC NULLS LAST, sales_rep DESC NULLS LAST, promo_code DESC NULLS LAST) = 1
+)
+SELECT film_name, poster_content, cust_id, source_timestamp AS valid_from,
+       lead(source_timestamp) OVER (PARTITION BY film_name, poster_content, cust_id ORDER BY source_timestamp) AS valid_to,
+       price, sales_rep, promo_code
+FROM chosen
+"""
+
+LOAD_RECONCILIATION_SQL = _MERGE + """,
+latest AS (
+  SELECT film_name AS f, poster_content AS p, cust_id AS c, max(source_timestamp) AS v FROM batch
+  WHERE cust_id IS NOT NULL GROUP BY ALL
+), held AS (
+  SELECT film_name AS f, poster_content AS p, cust_id AS c, list(source_timestamp) AS vs FROM merged
+  WHERE cust_id IS NOT NULL GROUP BY ALL
+), both_sides AS (
+  SELECT coalesce(l.f, h.f) AS f, coalesce(l.p, h.p) AS p, l.c AS source, h.c AS loaded, l.v, h.vs
+  FROM latest l FULL JOIN held h ON l.f IS NOT DISTINCT FROM h.f AND l.p IS NOT DISTINCT FROM h.p AND l.c = h.c
+), names AS (SELECT film_name AS f, poster_content AS p FROM batch UNION SELECT film_name, poster_content FROM merged)
+SELECT n.f AS film_name, n.p AS poster_content, count(b.source) AS n_source,
+       count(*) FILTER (WHERE b.source IS NOT NULL AND b.loaded IS NOT NULL) AS n_loaded,
+       count(*) FILTER (WHERE b.source IS NOT NULL AND b.loaded IS NULL) AS n_missing,
+       count(*) FILTER (WHERE b.source IS NOT NULL AND b.v IS NOT NULL AND NOT coalesce(list_contains(b.vs, b.v), true)) AS n_outdated,
+       count(*) FILTER (WHERE b.source IS NULL AND b.loaded IS NOT NULL) AS n_surplus
+FROM names n LEFT JOIN both_sides b ON b.f IS NOT DISTINCT FROM n.f AND b.p IS NOT DISTINCT FROM n.p
+GROUP BY n.f, n.p
+"""
+
+# Each query with a fixed result, by name.
 BY_QUERY = {
+    "customer_erasure": CUSTOMER_ERASURE_SQL,
+    "customer_recommendations": CUSTOMER_RECOMMENDATIONS_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
+    "warehouse_history": WAREHOUSE_HISTORY_SQL,
+    "warehouse_key_repair": WAREHOUSE_KEY_REPAIR_SQL,
     "quarantine_trend": QUARANTINE_TREND_SQL,
     "related_posters": RELATED_POSTERS_SQL,
     "film_summary": FILM_SUMMARY_SQL,

@@ -15,6 +15,7 @@ WALKS = {
     "load_counts", "load_change_log", "changed_rows", "check_not_null", "version_conflicts",
     "stale_film_dates", "null_key_blockers", "unmatched_sales_quarantine", "not_in_single",
     "upsert_films", "film_catalog_load", "streaming_film_counts", "unmatched_poster_summary",
+    "warehouse_history", "load_reconciliation",
 }
 
 
