@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # Kinds that need no context: their form, and for cards the checksum, decides.
 FORMAL = ("email", "ip", "card", "phone")
 # Further kinds, in the order used for spans that start together.
-KINDS = (*FORMAL, "iban", "national_phone", "national_id")
+KINDS = (*FORMAL, "iban", "national_phone", "national_id", "secret")
 
 # Starting score of each kind, and words nearby that raise it by CONTEXT_GAIN.
-SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "national_phone": 0.3, "national_id": 0.3}
+SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "national_phone": 0.3, "national_id": 0.3, "secret": 0.2}
 CONTEXT_GAIN = 0.35
 CONTEXT = {
     "email": r"mail|contact|write",
@@ -25,6 +25,7 @@ CONTEXT = {
     "iban": r"iban|account|konto|cuenta|compte|bank",
     "national_phone": r"phone|tel\b|tel[.:]|call|mobile|fax|whatsapp",
     "national_id": r"ssn|social security|tax id|national id",
+    "secret": r"\b(?:token|secret|passwd|password|bearer|credentials?)\b|\b(?:api|access|private)[ _-]?key\b|_(?:token|secret|key)\b",
 }
 # Characters before and after a span searched for context words.
 BEFORE, AFTER = 40, 20
@@ -34,9 +35,22 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+# Runs of letters and digits, with at least one of each, long enough for a key or token.
+_SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}+")
 _NATIONAL_PHONE = re.compile(r"(?<![0-9+().\x20-])(?:\x20)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9-])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+# Characters of an international bank account number by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23,
+    "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+_IBAN_REST = {n: re.compile(rf"(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
 _CONTEXT = {kind: re.compile(words) for kind, words in CONTEXT.items()}
 
 
@@ -63,6 +77,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             end = m.end()
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of their country's length, whatever capitals follow."""
+    end = 0
+    for m in _IBAN.finditer(text):
+        length = IBAN_LENGTHS.get(m[0][:2])
+        rest = length and m.start() >= end and _IBAN_REST[length].match(text, m.end())
+        if rest and mod97((m[0] + rest[0]).replace(" ", "")):
+            end = rest.end()
+            yield m.start(), end
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -80,20 +105,21 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", a, b) for a, b in _ibans(text))
     for m in _NATIONAL_PHONE.finditer(text):
         yield "national_phone", m.start() + (m[0][0] == " "), m.end()
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
+    for m in _SECRET.finditer(text):
+        yield "secret", *m.span()
 
 
 def find_spans(text: str | None, least_score: float = 0.5) -> list[dict]:
     """Spans of personal data in a text, by start and kind; offsets count code points, the end is exclusive.
 
     Spans of ``FORMAL`` kinds always stay. Others need ``least_score`` and must not
-    overlap a formal one.
+    overlap a formal one. Keys, tokens and passwords (``secret``) look like any other long
+    run of letters and digits, so only a word nearby that names them makes them count.
     """
     text = text or ""
     out, taken = [], []

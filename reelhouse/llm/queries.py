@@ -62,6 +62,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal.FORMAL],
         _sha256(listed(of(*personal.FORMAL))).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -32,6 +32,22 @@ def test_checksums_and_context_decide(spark):
     assert len(personal.find_spans("a" * 200_000 + "1" * 200_000 + "@" * 9 + "1." * 50_000)) >= 0  # ends soon
 
 
+def test_secrets_need_a_word_that_names_them():
+    # Tokens and account numbers are made up for the test or well-known examples, not real ones.
+    run = "3fdf5a35c7b8d733c0b5c7d364eda8ac88d929d1"
+    for text in (f'token = "{run}"', f"API_KEY={run}", f"Authorization: Bearer {run}", f"my secret is {run}"):
+        assert [(s["kind"], s["value"]) for s in personal.find_spans(text)] == [("secret", run)]
+    for text in (run, f"commit {run}", "token = abc123", "secret " + "a" * 50, "password: " + "-" * 50, f"tokens{'_' * 50}{run}"):
+        assert personal.find_spans(text) == []
+
+
+def test_accounts_end_at_their_countrys_length():
+    for text in ("IBAN DE89370400440532013000 BIC COBADEFF", "DE89 3704 0044 0532 0130 00 BIC", "to DE89370400440532013000"):
+        assert [s["value"].replace(" ", "") for s in personal.find_spans(text)] == ["DE89370400440532013000"]
+    for text in ("DE893704004405320130001", "DE88370400440532013000", "ZZ89370400440532013000", "DE89"):
+        assert not [s for s in personal.find_spans(text) if s["kind"] == "iban"]
+
+
 def test_tokens_equal_another_library_and_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
     ranks = bpe.read_ranks(path)
