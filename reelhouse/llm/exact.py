@@ -50,9 +50,13 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table({"shard": table["shard"][:1], "filter": pa.array([build_filter(np.unique(_keys(table)))], pa.binary())})
 
 
-def publish_snapshot(digests: DataFrame) -> Snapshot:
-    """Store the groups and filters of ``digests(doc_id, digest)``."""
-    shards = 1 + digests.count() // SHARD_KEYS
+def publish_snapshot(digests: DataFrame, next_batch: int = 0) -> Snapshot:
+    """Store the groups and filters of ``digests(doc_id, digest)``.
+
+    A batch is screened shard by shard, so there are enough shards for a batch of
+    ``next_batch`` rows too, however small the snapshot is.
+    """
+    shards = 1 + max(digests.count(), next_batch) // SHARD_KEYS
     groups = store(_groups(digests, shards), "snapshot")
     filters = groups.select("shard", "digest").groupBy("shard").applyInArrow(_build, "shard long, filter binary")
     return Snapshot(groups, store(filters, "filters"), shards)
@@ -100,7 +104,8 @@ def exact_duplicates(docs: DataFrame, id_column: str, text_column: str, arrived:
     arrived = F.xxhash64(F.col(id_column).cast("long")) % 2 == 0 if arrived is None else arrived
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.coalesce(arrived, F.lit(True)).alias("new"))
     digests = store(docs.select("doc_id", "new", F.unhex(F.sha2(normalised("text").cast("binary"), 256)).alias("digest")), "digests")
-    snapshot = publish_snapshot(digests.where("not new").drop("new"))
-    groups = add_batch(digests.where("new").drop("new"), snapshot)
+    batch = digests.where("new").drop("new")
+    snapshot = publish_snapshot(digests.where("not new").drop("new"), batch.count())
+    groups = add_batch(batch, snapshot)
     placed = store(digests.drop("new").join(groups, "digest").select("doc_id", "digest", "keep_id", "size"), "placed")
     return placed.where("size = 1").union(_checked(placed.where("size > 1"), docs))
