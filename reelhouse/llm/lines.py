@@ -1,14 +1,14 @@
 """Removal of lines that many documents share.
 
-The distinct lines are dealt over shards by hash. Each shard holds a minimal perfect
+Documents are dealt over buckets, and the distinct lines of a bucket over shards by hash,
+with the number of the bucket's documents that hold them. Each shard holds a minimal perfect
 hash over its lines that recur, which leads to compact arrays: a fingerprint, the
-number of documents, and the document that keeps the line. Documents, in buckets,
+number of documents, and the document that keeps the line. The buckets
 probe these arrays with their distinct lines, so no table of lines is joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -86,25 +86,26 @@ def _summed(lines: np.ndarray) -> np.ndarray:
 
 
 def _emit(least: int, shards: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int, tuple[list, list]] = {}
-            for doc, bucket, text in zip(*(batch.column(k) for k in range(3))):
-                keys = {k for line in (text.as_py() or "").split("\n") if (k := _digest(line, least))}
-                digests, docs = found.setdefault(bucket.as_py(), ([], []))
-                digests.extend(keys)
-                docs.extend([doc.as_py()] * len(keys))
-            rows = []
-            for bucket, (digests, docs) in found.items():
-                lines = np.zeros(len(docs), _LINE)
-                keys = np.frombuffer(b"".join(digests), _KEY)
-                lines["a"], lines["b"], lines["n"], lines["keeper"] = keys["a"], keys["b"], 1, docs
-                lines = _summed(lines)
-                shard = lines["b"] % np.uint64(shards)
-                rows += [(int(s), bucket, lines[shard == s].tobytes()) for s in np.unique(shard)]
-            columns = zip(*rows) if rows else ([], [], [])
-            types = (pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["shard", "bucket", "lines"])
+    """One entry per distinct line of a bucket, so that a line of very many documents is sent once per bucket."""
+
+    def run(table: pa.Table) -> pa.Table:
+        digests, docs = [], []
+        for doc, text in zip(table["doc_id"].to_pylist(), table["text"]):
+            keys = {k for line in (text.as_py() or "").split("\n") if (k := _digest(line, least))}
+            digests.extend(keys)
+            docs.extend([doc] * len(keys))
+        lines = np.zeros(len(docs), _LINE)
+        keys = np.frombuffer(b"".join(digests), _KEY)
+        lines["a"], lines["b"], lines["n"], lines["keeper"] = keys["a"], keys["b"], 1, docs
+        lines = _summed(lines)
+        shard = lines["b"] % np.uint64(shards)
+        found = np.unique(shard)
+        columns = {
+            "shard": pa.array(found.astype(np.int64), pa.int64()),
+            "bucket": pa.array([table["bucket"][0].as_py()] * len(found), pa.int64()),
+            "lines": pa.array([lines[shard == s].tobytes() for s in found], pa.binary()),
+        }
+        return pa.table(columns)
 
     return run
 
@@ -164,7 +165,7 @@ def drop_shared_lines(docs: DataFrame, id_column: str, text_column: str, min_cha
     bucket = F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(1 + size // BUCKET_BYTES)).alias("bucket")
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column]).alias("document")
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), bucket, F.col(text_column).alias("text"), rest)
-    lines = docs.select("doc_id", "bucket", "text").mapInArrow(
+    lines = docs.select("doc_id", "bucket", "text").groupBy("bucket").applyInArrow(
         _emit(min_chars, 1 + size // SHARD_BYTES), "shard long, bucket long, lines binary"
     )
     found = lines.groupBy("shard").applyInArrow(_probe(min_docs), "bucket long, lines binary")

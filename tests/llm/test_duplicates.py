@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.llm import exact, lines, similar
 from reelhouse.llm.decontaminate import contamination
@@ -114,6 +115,31 @@ def test_shared_lines_equal_counting(spark, monkeypatch, size):
     assert {r.document.document for r in found} == {"y"}
 
 
+def test_line_of_every_document_is_sent_once_per_bucket(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(lines, "BUCKET_BYTES", 2000)
+    emit = lines._emit(20, 1)
+    for bucket in range(3):
+        docs = [(k, bucket, "a line that all documents share\n" + str(k)) for k in range(bucket, 90, 3)]
+        out = emit(pa.table(dict(zip(("doc_id", "bucket", "text"), map(list, zip(*docs))))))
+        sent += [np.frombuffer(x, lines._LINE) for x in out["lines"].to_pylist()]
+    assert [(len(x), int(x["n"][0]), int(x["keeper"][0])) for x in sent] == [(1, 30, 87), (1, 30, 88), (1, 30, 89)]
+    rows = [(k, f"a line that all documents share\n{k}") for k in range(300)]
+    found = lines.drop_shared_lines(texts_of(spark, rows), "id", "text").collect()
+    assert {r.document.id: r.text for r in found} == {k: (t if k == 299 else str(k)) for k, t in rows}
+
+
+def test_first_batch_is_dealt_over_as_many_shards_as_it_needs(spark, monkeypatch):
+    monkeypatch.setattr(exact, "SHARD_KEYS", 50)
+    shards = []
+    publish = exact.publish_snapshot
+    monkeypatch.setattr(exact, "publish_snapshot", lambda *a: shards.append(publish(*a)) or shards[-1])
+    rows = [(k, f"text {k % 150}") for k in range(300)]
+    found = exact.exact_duplicates(texts_of(spark, rows), "id", "text", arrived=F.lit(True)).collect()
+    assert shards[0].groups.isEmpty() and shards[0].shards == 7
+    assert {r.doc_id: (r.keep_id, r["size"]) for r in found} == {k: (k % 150 + 150, 2) for k, _ in rows}
+
+
 def test_contamination_equals_comparing_all_windows(spark):
     rng = random.Random(5)
     words = ["a", "B", "b", "É", "é", "x1", "The", "ß"]
