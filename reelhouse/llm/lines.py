@@ -165,7 +165,8 @@ def drop_shared_lines(docs: DataFrame, id_column: str, text_column: str, min_cha
     bucket = F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(1 + size // BUCKET_BYTES)).alias("bucket")
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column]).alias("document")
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), bucket, F.col(text_column).alias("text"), rest)
-    lines = docs.select("doc_id", "bucket", "text").groupBy("bucket").applyInArrow(
+    # All columns, as below, so that both steps read the same shuffled documents.
+    lines = docs.groupBy("bucket").applyInArrow(
         _emit(min_chars, 1 + size // SHARD_BYTES), "shard long, bucket long, lines binary"
     )
     found = lines.groupBy("shard").applyInArrow(_probe(min_docs), "bucket long, lines binary")
