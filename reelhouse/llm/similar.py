@@ -13,8 +13,12 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
 
 Keys travel as packed arrays, one row per batch of documents and shard, and a batch
 sends each key once, so a group holding a third of all documents puts no more than
-one key per batch into a shard. Equal sets are compared once. A block beyond
-``UNIT_SHINGLES`` is dealt over several units, whose groups are then compared.
+one key per batch into a shard. Equal sets are compared once.
+
+Texts that share passages without being similar chain up to ever larger blocks as a corpus
+grows. A block beyond ``UNIT_SHINGLES`` is therefore cut into smaller ones by sketches of its
+sets, of which no two similar sets can differ in too many bits. Only what is still larger
+after that is dealt over several units, whose groups are then compared.
 """
 
 from __future__ import annotations
@@ -45,8 +49,12 @@ SORTED = 1 << 20
 # Shingles of the documents compared in one task.
 UNIT_SHINGLES = 2 << 20
 
+# Sketches compared with each other in one task, by number and by the shingles they stand for.
+SKETCHES = 1 << 14
+SKETCHED = 1 << 26
+
 _KEYS = (
-    "doc_id long, n_shingles long, set_a long, set_b long, near array<struct<doc_id:long,band:long>>,"
+    "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, near array<struct<doc_id:long,band:long>>,"
     " shard long, keys binary, owners binary"
 )
 
@@ -87,6 +95,17 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit per remainder of the hashes, set where an odd number of them have it.
+
+    Sets differ in at least as many shingles as their sketches in bits. The width is a
+    power of two, so that the halves of a wider sketch combine to a narrower one.
+    """
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x, np.uint64).view(np.int64)
 
@@ -121,18 +140,19 @@ def _emit(size: int, percent: int, shards: int, borders: np.ndarray):
     near_type = pa.struct([("doc_id", pa.int64()), ("band", pa.int64())])
     schema = pa.schema(
         [(n, pa.int64()) for n in ("doc_id", "n_shingles", "set_a", "set_b")]
-        + [("near", pa.list_(near_type)), ("shard", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary())]
+        + [("sketch", pa.binary()), ("near", pa.list_(near_type)), ("shard", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             ids = batch.column(0).to_numpy()
-            facts, keys, owners = [], [], []
+            facts, sketches, keys, owners = [], [], [], []
             for start in range(0, len(ids), SLICE):
                 for row, shingles in enumerate(shingle_sets(batch.column(1).slice(start, SLICE), size), start):
                     key = segment_keys(shingles, percent)
                     sums = mix(shingles).sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5555)).sum(dtype=np.uint64)
                     facts.append((len(shingles), *sums))
+                    sketches.append(sketch(shingles) if len(shingles) else None)
                     keys.append(key)
                     owners.append(np.full(len(key), row))
             owner = np.concatenate(owners)
@@ -148,6 +168,7 @@ def _emit(size: int, percent: int, shards: int, borders: np.ndarray):
                 "n_shingles": np.array(count),
                 "set_a": _signed(np.array(set_a, np.uint64)),
                 "set_b": _signed(np.array(set_b, np.uint64)),
+                "sketch": pa.array(sketches, pa.binary()),
                 "near": pa.ListArray.from_arrays(pa.array(at, pa.int32()), links),
             }
             rows = [facts.get(f.name, pa.nulls(len(ids), f.type)) for f in schema]
@@ -210,6 +231,51 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b, "band": np.repeat(np.array([*links], np.int64), [len(x[0]) for x in links.values()])})
 
 
+def _alike(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Sets of two parts of a block, each with one that sketches connect it to."""
+        ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+        sketches = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["sketch"]]
+        width = min(len(x) for x in sketches)
+        bits = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in sketches], axis=1)
+        part = table["part"].to_numpy()
+        left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+        root = np.arange(len(ids))
+        rows = max(1, (1 << 20) // len(right))
+        for i in (left[a : a + rows] for a in range(0, len(left), rows)):
+            differ = np.zeros((len(i), len(right)), np.int32)
+            for word in bits:
+                differ += np.bitwise_count(word[i][:, None] ^ word[right])
+            able = (100 + percent) * differ <= (100 - percent) * (sizes[i][:, None] + sizes[right])
+            x, y = np.nonzero(able & (root[i][:, None] != root[right]))
+            linked, to = _stars(root[i[x]], root[right[y]])
+            step = np.arange(len(ids))
+            step[linked] = to
+            root = step[root]
+        return pa.table({"block": table["block"], "a": ids, "b": ids[root]})
+
+    return run
+
+
+def _refined(large: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The sets of blocks too large for one unit, in smaller blocks where their sketches allow it."""
+    parts = F.ceil(F.greatest(F.count("*") / SKETCHES, F.sum("n_shingles") / SKETCHED)).cast("int")
+    dealt = large.join(large.groupBy("block").agg(parts.alias("parts")), "block").join(sketches, "doc_id")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    tiles = dealt.select("block", "part", "doc_id", "n_shingles", "sketch", other)
+    tiles = tiles.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("other")
+    edges = tiles.groupBy("block", "low", "high").applyInArrow(_alike(percent), "block long, a long, b long")
+    edges = edges.select(*[F.struct(F.col(x).alias("doc_id"), "block").alias(x) for x in ("a", "b")])
+    found = connected_components(edges).select("node.*", F.xxhash64("root").alias("smaller"))
+    sets = large.select("block", "doc_id", "n_shingles").join(found, ["block", "doc_id"])
+    sets = store(sets.select(F.col("smaller").alias("block"), "doc_id", "n_shingles"), "refined")
+    units = F.ceil(F.sum("n_shingles") / UNIT_SHINGLES).alias("units")
+    sizes = sets.groupBy("block").agg(F.count("*").alias("n"), units).where("n > 1").drop("n")
+    sets = sets.join(sizes, "block").withColumn("unit", F.pmod(F.xxhash64("doc_id"), "units"))
+    return sets.select("block", "unit", "units", "doc_id", "n_shingles")
+
+
 def _solve(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
@@ -272,13 +338,13 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, words: in
     # A text has about one key per segment in either band, and 16 bytes travel with a key.
     shards = 1 + text_bytes(docs, "text") * 13 * (100 - percent) // (100 + percent) // SHARD_BYTES
     emitted = store(docs.mapInArrow(_emit(words, percent, shards, _borders(docs, percent)), _KEYS), "keys")
-    facts = emitted.where("shard is null").select("doc_id", "n_shingles", "set_a", "set_b", "near")
+    facts = emitted.where("shard is null").select("doc_id", "n_shingles", "set_a", "set_b", "sketch", "near")
     packed = emitted.where("shard is not null").select("shard", "keys", "owners")
     edges = packed.groupBy("shard").applyInArrow(_shared, "a long, b long, band long")
     edges = edges.union(facts.select(F.col("doc_id").alias("a"), F.explode("near").alias("near")).select("a", "near.*"))
     edges = edges.select(*[F.struct(F.col(x).alias("doc_id"), "band").alias(x) for x in ("a", "b")])
     blocks = connected_components(edges).select("node.*", F.xxhash64("root").alias("block"))
-    members = store(facts.drop("near").join(blocks, "doc_id"), "members")
+    members = store(facts.drop("near", "sketch").join(blocks, "doc_id"), "members")
 
     sets = members.groupBy("block", "band", "set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     units = F.ceil(F.sum("n_shingles") / UNIT_SHINGLES).alias("units")
@@ -287,6 +353,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, words: in
     start = F.get(F.array(*[F.lit(int(x)) for x in _bands(percent)]), "band")
     work = sets.join(sizes.where((F.col("n") > 1) & (F.col("most") >= start)).drop("band", "most"), "block").withColumn("unit", F.pmod("set_a", "units"))
     work = store(work.select("block", "unit", "units", "doc_id", "n_shingles"), "work")
+    large = work.where("units > 1")
+    if not large.isEmpty():
+        refined = _refined(large, facts.select("doc_id", "sketch"), percent)
+        work = store(work.where("units = 1").union(refined), "work")
     units = work.select("block", "unit", F.lit(0).alias("part"), "doc_id", F.lit(False).alias("probe"))
     links = store(_links(units, docs, words, percent), "links")
     split = work.where("units > 1")

@@ -44,6 +44,28 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, unit, words, percen
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.components(rows, words, percent)
 
 
+@pytest.mark.parametrize("sketches", [similar.SKETCHES, 20])
+def test_blocks_of_texts_that_only_share_passages_are_cut(spark, monkeypatch, sketches):
+    monkeypatch.setattr(similar, "UNIT_SHINGLES", 800)
+    monkeypatch.setattr(similar, "SKETCHES", sketches)
+    monkeypatch.setattr(similar, "_across", lambda *_: pytest.fail("texts were compared with all of their block"))
+    passages = [" ".join(f"w{k}_{i}" for i in range(20)) for k in range(64)]
+    rows = [(k, " ".join(passages[k : k + 4])) for k in range(60)]
+    rows += [(100 + k, text + " end") for k, text in rows[::3]]
+    found = similar.near_duplicates(texts_of(spark, rows), "id", "text").collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.components(rows, 5, 80)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(4)
+    a, b = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (900, 100))
+    for less in (0, 1, 50, 800):
+        x, y = (np.frombuffer(similar.sketch(s), np.uint64) for s in (a, np.concatenate([a[less:], b])))
+        narrow = min(len(x), len(y))
+        x, y = (np.bitwise_xor.reduce(s.reshape(-1, narrow), axis=0) for s in (x, y))
+        assert np.bitwise_count(x ^ y).sum() <= less + 100
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(3)
     for percent in (80, 90):
