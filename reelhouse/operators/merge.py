@@ -2,12 +2,12 @@
 
 The three steps run in order and each sees the previous one's output, as one
 transaction would. Nothing is deleted and no step changes the row count
-except the insert. Every step is a join of the table with a reduced form of
-the batch, so no step multiplies rows:
+except the insert, and no step multiplies rows:
 
-* insert: a NULL-aware anti join against the target's keys;
+* insert: NULL-aware, by looking at all rows of a key together;
 * date correction: one row per film with its two greatest dates, broadcast;
-* refresh: one row per key with its two greatest versions.
+* refresh: the two greatest versions of each key. A load finds them while it
+  inserts, so the table and the batch are shuffled once for both.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.guards import fail_if
 from reelhouse.functions.text import trimmed_length
-from reelhouse.operators.antijoin import null_aware_anti_join
+from reelhouse.operators.antijoin import has_pattern, null_aware_anti_join, patterns_present
 from reelhouse.operators.joins import bounded_broadcast, materialize
 from reelhouse.schemas import BATCH_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_KEY, WAREHOUSE_LIMITS, WAREHOUSE_NOT_NULL
 
 KEY = list(WAREHOUSE_KEY)
+# Version choices that ride along from the insert to the refresh.
+CHOICES = ("first", "second")
+
+# Partial keys of the target up to this many are broadcast to the batch.
+PARTIAL_KEYS = 2_000_000
 FLAGS = ("inserted", "date_fixed", "refreshed")
 
 
@@ -36,18 +41,55 @@ def new_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     return null_aware_anti_join(batch.select(*BATCH_COLUMNS), target.select(*KEY), KEY)
 
 
-def insert_new(target: DataFrame, batch: DataFrame, load_date, flagged: bool = False) -> DataFrame:
+def _blocked_by_partial_keys(arriving: DataFrame, partial: DataFrame) -> DataFrame:
+    """Batch rows with a whole key, ``blocked`` where a target key with NULLs, other than just a NULL poster, matches."""
+    arriving = arriving.withColumn("blocked", F.lit(False))
+    for pattern in patterns_present(partial, KEY):
+        cols = [k for i, k in enumerate(KEY) if not (pattern >> i) & 1]
+        if not cols:
+            return arriving.withColumn("blocked", F.lit(True))
+        if cols != ["film_name", "cust_id"]:
+            blocking = partial.where(has_pattern(KEY, pattern)).select(*cols, F.lit(True).alias("_hit"))
+            arriving = arriving.join(bounded_broadcast(blocking, PARTIAL_KEYS), cols, "left")
+            arriving = arriving.withColumn("blocked", F.col("blocked") | F.col("_hit").isNotNull()).drop("_hit")
+    return arriving
+
+
+def insert_new(target: DataFrame, batch: DataFrame, load_date, flagged: bool = False, versions: bool = False) -> DataFrame:
     """The target plus every unblocked batch row, stamped with ``load_date``.
 
     Batch rows sharing a key all go in, since the key is not unique; a key
-    already present gets no new row.
+    already present gets no new row, by ``NOT IN`` rules.
+
+    Rows of both tables meet by film and customer, where a target row with a NULL
+    poster blocks all posters, and then by key. ``versions`` adds the columns of
+    :func:`version_choices`, for :func:`refresh_on_version`, found on the way.
     """
-    old = target.select(*WAREHOUSE_COLUMNS)
-    added = new_rows(target, batch).withColumn("timestamp", _date(load_date)).select(*WAREHOUSE_COLUMNS)
-    if flagged:
-        old = old.withColumn("inserted", F.lit(False))
-        added = added.withColumn("inserted", F.lit(True))
-    return old.unionByName(added)
+    whole = has_pattern(KEY, 0)
+    placed = F.col("film_name").isNotNull() & F.col("cust_id").isNotNull()
+    old = target.select(*WAREHOUSE_COLUMNS).withColumn("inserted", F.lit(False))
+    arriving = batch.select(*BATCH_COLUMNS).withColumn("timestamp", _date(load_date)).withColumn("inserted", F.lit(True))
+    partial = materialize(target.where(~whole).select(*KEY).distinct())
+
+    columns = [*WAREHOUSE_COLUMNS, "inserted"]
+    both = old.where(placed).withColumn("blocked", F.lit(False))
+    both = both.unionByName(_blocked_by_partial_keys(arriving.where(whole), partial).select(*columns, "blocked"))
+    buyer, key = (Window.partitionBy(*c) for c in (("film_name", "cust_id"), ("film_name", "cust_id", "poster_content")))
+    any_poster = F.max(~F.col("inserted") & F.col("poster_content").isNull()).over(buyer)
+    both = both.withColumn("blocked", F.col("blocked") | any_poster)
+    both = both.withColumn("blocked", F.col("blocked") | F.max(~F.col("inserted")).over(key))
+    if versions:
+        pick = F.struct("price", "sales_rep", "promo_code").alias("pick")
+        candidate = F.when(F.col("inserted") & F.col("source_timestamp").isNotNull(), F.struct(F.col("source_timestamp").alias("version"), pick))
+        both = both.withColumn("first", F.max(candidate).over(key))
+        older = F.when(F.col("source_timestamp") < F.col("first.version"), candidate)
+        both = both.withColumn("second", F.max(older).over(key))
+        columns += CHOICES
+    rows = both.where(~F.col("inserted") | ~F.col("blocked")).select(*columns)
+
+    others = old.where(~placed).unionByName(null_aware_anti_join(arriving.where(~whole), target.select(*KEY), KEY))
+    rows = rows.unionByName(others, allowMissingColumns=True)
+    return rows if flagged else rows.drop("inserted")
 
 
 def distinct_film_dates(batch: DataFrame) -> DataFrame:
@@ -136,9 +178,10 @@ def refresh_on_version(rows: DataFrame, batch: DataFrame, load_date, flagged: bo
 
     A batch row qualifies when the whole key matches (no NULLs) and both
     versions are non-NULL and differ; an older incoming version overwrites a
-    newer one too. Among qualifying rows the greatest version wins.
+    newer one too. Among qualifying rows the greatest version wins. Rows from
+    :func:`insert_new` may bring the choices along; others are joined with them.
     """
-    joined = rows.join(version_choices(batch), KEY, "left")
+    joined = rows if set(CHOICES) <= set(rows.columns) else rows.join(version_choices(batch), KEY, "left")
     stored = F.col("source_timestamp")
     chosen = (
         F.when(stored.isNull() | F.col("first").isNull(), F.lit(None))
@@ -154,7 +197,7 @@ def refresh_on_version(rows: DataFrame, batch: DataFrame, load_date, flagged: bo
         .withColumn("source_timestamp", F.when(hit, F.col("_chosen.version")).otherwise(stored))
         .withColumn("timestamp", F.when(hit, _date(load_date)).otherwise(F.col("timestamp")))
     )
-    extra = [c for c in rows.columns if c not in WAREHOUSE_COLUMNS]
+    extra = [c for c in rows.columns if c not in (*WAREHOUSE_COLUMNS, *CHOICES)]
     if flagged:
         out = out.withColumn("refreshed", hit)
         extra = [c for c in extra if c != "refreshed"] + ["refreshed"]
@@ -176,7 +219,7 @@ def merge_flagged(
 ) -> DataFrame:
     """The merged table with flags ``inserted``, ``date_fixed`` and ``refreshed`` per row."""
     dates = film_dates if film_dates is not None else distinct_film_dates(batch)
-    step1 = insert_new(target, batch, load_date, flagged=True)
+    step1 = insert_new(target, batch, load_date, flagged=True, versions=True)
     step2 = correct_film_date(step1, dates, load_date, flagged=True)
     step3 = refresh_on_version(step2, batch, load_date, flagged=True)
     return warehouse_rules(step3)

@@ -1,7 +1,13 @@
 """Plans: emails never reach the scan, and the load stays inside the JVM."""
 
-from reelhouse import jobs
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from reelhouse import jobs, schemas
 from reelhouse.operators.extract import distinct_extract
+from reelhouse.operators.joins import materialize
+from reelhouse.operators.merge import merge_flagged
 from reelhouse.sources.tables import read_sales
 
 
@@ -33,3 +39,13 @@ def test_stage_join_broadcasts_the_film_pairs(spark, small_dir):
     cat = build_catalogue(spark, distinct_posters(sales), jobs._pages(spark, small_dir), jobs._docs(spark, small_dir))
     plan = stage_sales(extract(sales), cat.films)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and df.count() > 0
+
+
+def test_merge_shuffles_the_table_and_the_batch_once(spark):
+    day = dt.date(2024, 1, 1)
+    sales = [("A", day, "ship", None, "rep", "x", c, day) for c in range(3)]
+    batch = spark.createDataFrame(sales, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.WAREHOUSE if f.name != "timestamp"))
+    target = batch.limit(1).withColumn("timestamp", F.lit(day)).select(*schemas.WAREHOUSE_COLUMNS)
+    merged = merge_flagged(materialize(target), batch, day)
+    assert merged.count() == 3
+    assert executed(merged).count("Exchange hashpartitioning") == 1
