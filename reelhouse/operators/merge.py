@@ -101,17 +101,12 @@ def film_date_choices(film_dates: DataFrame) -> DataFrame:
     """Per film, its greatest and second greatest non-NULL release date.
 
     A row whose stored date differs from the greatest takes the greatest;
-    a row holding the greatest takes the second, when there is one.
+    a row holding the greatest takes the second, when there is one. Both come
+    from one aggregate, so the batch behind the dates is read once.
     """
-    dated = film_dates.where(F.col("release_date").isNotNull()).select("film_name", "release_date").distinct()
-    top = dated.groupBy("film_name").agg(F.max("release_date").alias("d1"))
-    second = (
-        dated.join(top, "film_name")
-        .where(F.col("release_date") < F.col("d1"))
-        .groupBy("film_name")
-        .agg(F.max("release_date").alias("d2"))
-    )
-    return top.join(second, "film_name", "left")
+    dated = film_dates.where(F.col("release_date").isNotNull()).groupBy("film_name")
+    dates = dated.agg(F.sort_array(F.collect_set("release_date"), asc=False).alias("dates"))
+    return dates.select("film_name", F.get("dates", 0).alias("d1"), F.get("dates", 1).alias("d2"))
 
 
 def correct_film_date(rows: DataFrame, film_dates: DataFrame, load_date, flagged: bool = False) -> DataFrame:
