@@ -14,8 +14,9 @@ No table of words or contexts is held whole anywhere:
 3. Shards answer with sums per document, and with single values for pairs that several
    documents of a batch hold.
 
-A passage that a third of all documents share thus costs one entry per batch. A word too
-frequent for one shard has a state for each of several classes of the word before it.
+A passage that a third of all documents share thus costs one entry per batch. The pairs of a
+word too frequent for one shard are dealt by the word before it. What follows such a word is
+then added up over its shards, in as many portions of next words, before any pair is scored.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ _CODEC = pa.Codec("zstd", compression_level=6)
 _BATCHES = "batch long, shard long, n long, docs binary, learns binary, ends binary, tokens binary, words binary, counts binary"
 _COUNTS = "batch long, shard long, counts binary, n_distinct long, n_tokens long"
 _PAIRS = "batch long, shard long, docs binary, facts binary, base binary, shared binary, pairs binary"
+_PORTIONS = "shard long, portion long, followers binary"
+_TOTALS = "shard long, portion long, followers binary, sums binary"
 _ANSWERS = "batch long, shard long, docs binary, facts binary, base binary, shared binary, owners binary, sums binary, single binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -137,12 +140,12 @@ def _word(count: np.ndarray, place: np.ndarray) -> np.ndarray:
     return mix(mix(count.astype(np.uint64)) + place.astype(np.uint64))
 
 
-def _states(v: np.ndarray, count: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """States of one word ``v`` that occurs ``count`` times; ``u`` comes before it."""
-    return mix(v + u % (1 + count // SHARD_PAIRS).astype(np.uint64))
+def _portions(v: np.ndarray, count: np.ndarray, by: np.ndarray, most: int) -> np.ndarray:
+    """Portions of the pairs of a word ``v`` that occurs ``count`` times, dealt by another word, about ``most`` each."""
+    return mix(v + by % (1 + count // most).astype(np.uint64))
 
 
-def _address(shards: int, unknown: float):
+def _address(shards: int, unknown: float, most: int):
     """Score a batch by word counts alone, and send its pairs of context and next word to their shards."""
 
     def run(batch: pa.Table, answers: pa.Table) -> pa.Table:
@@ -161,7 +164,7 @@ def _address(shards: int, unknown: float):
         v, u = np.roll(tokens, 1), np.roll(tokens, 2)
         v[starts] = u[starts] = u[starts[size > 1] + 1] = start
         u[count[u] < 2] = start
-        state = _states(word[v], count[v], word[u])
+        state = _portions(word[v], count[v], word[u], most)
         _, first, pair, times = np.unique(
             mix(mix(state + word[u]) + word[tokens]), return_index=True, return_inverse=True, return_counts=True
         )
@@ -193,26 +196,94 @@ def _address(shards: int, unknown: float):
     return run
 
 
-def _probabilities(contexts: list[np.ndarray], following: np.ndarray, learned: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """Probabilities of next words in their contexts, from short to long; ``p`` holds those without context."""
-    for context in contexts:
-        _, state = np.unique(context, return_inverse=True)
-        _, first, pair = np.unique(mix(context) + following, return_index=True, return_inverse=True)
-        total, seen = np.bincount(state, learned), np.bincount(pair, learned)
+def _gain(own: np.ndarray, shorter: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Sums for each of ``n`` contexts over its next words: occurrences, words, and bits gained and spent."""
+    columns = own, np.ones(len(own)), own * np.log(own / shorter), -np.log(shorter)
+    return np.stack([np.bincount(at, x, n) for x in columns])
+
+
+def _smoothed(seen: np.ndarray, sums: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Probabilities of words ``seen`` in a context with these sums, or the shorter one's, ``p``, where it isn't kept."""
+    total, ways, gain, cost = sums
+    kept = gain - total * np.log(np.maximum(total, 1)) > cost
+    return np.where(kept, (seen + ways * p) / np.maximum(total + ways, 1), p)
+
+
+def _probabilities(context: np.ndarray, following: np.ndarray, learned: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Probabilities of next words in their contexts; ``p`` holds those in the next shorter ones."""
+    _, state = np.unique(context, return_inverse=True)
+    _, first, pair = np.unique(mix(context) + following, return_index=True, return_inverse=True)
+    seen = np.bincount(pair, learned, len(first))
+    used = seen > 0
+    sums = _gain(seen[used], p[first[used]], state[first[used]], state.max(initial=-1) + 1)
+    return _smoothed(seen[pair], sums[:, state], p)
+
+
+def _followers(v: np.ndarray, v_count: np.ndarray, following: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a word and the next one, by portion: a place of each, every row's pair, and the portions."""
+    portion = _portions(v, v_count, following, most)
+    _, first, pair = np.unique(mix(portion) + following, return_index=True, return_inverse=True)
+    order = np.argsort(portion[first], kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return first[order], rank[pair], portion[first[order]]
+
+
+def _tally(most: int):
+    """What follows the frequent words of one shard, by portion of the next words."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = []
+        sent = [_unpack(x, 8)[[0, 1, 4, 5, 6]] for x in table["pairs"].to_pylist() if x is not None]
+        sent = [x[:, x[0] >= most] for x in sent]
+        if any(x.size for x in sent):
+            v_count, v, count, x, learned = np.concatenate(sent, axis=1)
+            first, pair, portion = _followers(_word(v_count, v), v_count, _word(count, x), most)
+            seen = np.bincount(pair, learned, len(first)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(portion, prepend=~portion[:1]))
+            for a, b in zip(starts, [*starts[1:], len(first)]):
+                followers = _pack(count[first[a:b]], x[first[a:b]], seen[a:b])
+                rows.append({"shard": table["shard"][0].as_py(), "portion": int(portion[a].view(np.int64)), "followers": followers})
+        return pa.Table.from_batches([_rows(_PORTIONS, rows)])
+
+    return run
+
+
+def _total(unknown: float):
+    """Add up one portion of a frequent word's next words over the shards that sent some."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sent = [_unpack(x, 3) for x in table["followers"].to_pylist()]
+        count, x, learned = np.concatenate(sent, axis=1)
+        _, first, pair = np.unique(_word(count, x), return_index=True, return_inverse=True)
+        seen = np.bincount(pair, learned, len(first))
         used = seen > 0
-        at, own, shorter = state[first[used]], seen[used], p[first[used]]
-        ways = np.bincount(at, minlength=len(total))
-        gain = np.bincount(at, own * np.log(own / total[at] / shorter), len(total))
-        kept = gain > np.bincount(at, -np.log(shorter), len(total))
-        smoothed = (seen[pair] + ways[state] * p) / np.maximum(total + ways, 1)[state]
-        p = np.where(kept[state], smoothed, p)
-    return p
+        sums = _gain(seen[used], 10 ** (np.log10(count[first[used]] + 1) + unknown), np.zeros(used.sum(), np.int64), 1)
+        answers = np.split(seen[pair].astype(np.int64), np.cumsum([p.shape[1] for p in sent])[:-1])
+        both = {"portion": table["portion"][0].as_py(), "sums": sums.tobytes()}
+        rows = [both | {"shard": s, "followers": _pack(x)} for s, x in zip(table["shard"].to_pylist(), answers)]
+        return pa.Table.from_batches([_rows(_TOTALS, rows)])
 
+    return run
+
+
+def _after_frequent(v: np.ndarray, v_count: np.ndarray, following: np.ndarray, p: np.ndarray, totals: pa.Table, most: int) -> np.ndarray:
+    """Probabilities of next words after frequent words, from what all shards hold of them."""
+    first, pair, _ = _followers(v, v_count, following, most)
+    rows = sorted(totals.to_pylist(), key=lambda r: r["portion"] % (1 << 64))
+    parts = [_unpack(r["followers"], 1)[0] for r in rows]
+    seen = np.concatenate(parts)
+    _, word = np.unique(v, return_inverse=True)
+    owner = word[first[np.cumsum([0, *map(len, parts[:-1])])]]
+    sums = np.stack([np.frombuffer(r["sums"], np.float64) for r in rows], axis=1)
+    sums = np.stack([np.bincount(owner, x) for x in sums])
+    return _smoothed(seen[pair], sums[:, word], p)
 
-def _grow(unknown: float):
+
+def _grow(unknown: float, most: int):
     """Grow the states of one shard, and answer every batch that sent pairs; rows without pairs pass."""
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(table: pa.Table, totals: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         sent = [r for r in rows if r["pairs"] is not None]
         if sent:
@@ -220,10 +291,13 @@ def _grow(unknown: float):
             cuts = np.cumsum([p.shape[1] for p in parts])[:-1]
             v_count, v, u_count, u, count, x, learned, owner = np.concatenate(parts, axis=1)
             del parts
-            u = _word(u_count, u)
-            state = _states(_word(v_count, v), v_count, u)
-            alone = 10 ** (np.log10(count + 1) + unknown)
-            score = np.log10(_probabilities([state, mix(state + u)], _word(count, x), learned, alone))
+            v, u, x = _word(v_count, v), _word(u_count, u), _word(count, x)
+            p = 10 ** (np.log10(count + 1) + unknown)
+            rare, frequent = np.flatnonzero(v_count < most), np.flatnonzero(v_count >= most)
+            p[rare] = _probabilities(v[rare], x[rare], learned[rare], p[rare])
+            if len(frequent):
+                p[frequent] = _after_frequent(v[frequent], v_count[frequent], x[frequent], p[frequent], totals, most)
+            score = np.log10(_probabilities(mix(v) + u, x, learned, p))
             for row, doc, part in zip(sent, np.split(owner, cuts), np.split(score, cuts)):
                 some, place = np.unique(doc[doc > 0], return_inverse=True)
                 sums = np.bincount(place, part[doc > 0], len(some)).astype(np.float32)
@@ -273,6 +347,9 @@ def text_scores(docs: DataFrame, id_column: str, text_column: str, learns: Colum
 
     batches = batches.select("batch", "docs", "learns", "ends", "tokens").groupBy("batch")
     answers = counts.where("batch is not null").select("batch", "shard", "counts").groupBy("batch")
-    pairs = batches.cogroup(answers).applyInArrow(_address(1 + tokens // SHARD_PAIRS, unknown), _PAIRS)
-    scored = pairs.groupBy("shard").applyInArrow(_grow(unknown), _ANSWERS)
+    pairs = batches.cogroup(answers).applyInArrow(_address(1 + tokens // SHARD_PAIRS, unknown, SHARD_PAIRS), _PAIRS)
+    # All columns in both steps, so that they read the same shuffled pairs.
+    portions = pairs.groupBy("shard").applyInArrow(_tally(SHARD_PAIRS), _PORTIONS)
+    totals = portions.groupBy("portion").applyInArrow(_total(unknown), _TOTALS)
+    scored = pairs.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(_grow(unknown, SHARD_PAIRS), _ANSWERS)
     return scored.groupBy("batch").applyInArrow(_gather, _SCORES).withColumn("train_tokens", F.lit(learned).cast("long"))

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ def plain_scores(rows):
                 following[u, v][x] += 1
     n = sum(count.values()) + len(count) + 1
 
+    @cache
     def probability(context, x):
         shorter = (count[x] + 1) / n if len(context) < 2 else probability(context[1:], x)
         if not context or not (seen := following.get(context)):
@@ -68,7 +70,7 @@ def test_scores_equal_the_plain_ones(spark, monkeypatch, batch_bytes):
 
 
 def test_shards_of_pairs_lose_none(spark, monkeypatch):
-    """Frequent words are told apart by the word before them, which changes scores but must keep every token."""
+    """What follows a frequent word is counted over all texts, however many shards hold its pairs."""
     rows = texts()
     df = spark.createDataFrame([(*r, "clash", "clash") for r in rows], ROWS).repartition(3)
     whole = {r.doc_id: r for r in text_scores(df, "key", "text", F.col("learns")).collect()}
@@ -76,7 +78,18 @@ def test_shards_of_pairs_lose_none(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "SHARD_WORDS", 2000)
     for r in text_scores(df, "key", "text", F.col("learns")).collect():
         assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
-        assert r.score == pytest.approx(whole[r.doc_id].score, rel=0.2)
+        assert r.score == pytest.approx(whole[r.doc_id].score, rel=1e-6)
+
+
+def test_a_word_too_frequent_for_one_shard(spark):
+    pick = random.Random(5)
+    phrases = ["a b", "a a c", "a", "d a", "a e"]
+    rows = [(k, " ".join(pick.choice(phrases) for _ in range(60_000)), True) for k in range(16)]
+    rows += [(20 + k, f"new{k} a {x}", False) for k, x in enumerate("abcde")]
+    expected = plain_scores(rows)
+    df = spark.createDataFrame([(*r, "clash", "clash") for r in rows], ROWS).repartition(3)
+    for r in text_scores(df, "key", "text", F.col("learns")).collect():
+        assert (r.n_tokens, r.n_known, r.base_score, r.score, r.train_tokens) == pytest.approx(expected[r.doc_id], rel=1e-6)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "no training text", False, "", ""), (2, None, None, "", "")]])
