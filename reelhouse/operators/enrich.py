@@ -28,7 +28,8 @@ def stage_sales(extract: DataFrame, films: DataFrame, max_rows: int = BROADCAST_
     Every film pair belongs to a ship some sale names, so the outer join
     equals a left join from the sales. The pairs are a catalogue-sized
     dimension, joined without shuffling the sales on the poster;
-    ``films_rows`` is its row count when already known.
+    ``films_rows`` is its row count when already known. Like sales come one after
+    another, which makes the stored stage and later shuffles of it smaller.
     """
     joined = join_dimension(
         extract,
@@ -49,7 +50,7 @@ def stage_sales(extract: DataFrame, films: DataFrame, max_rows: int = BROADCAST_
         "promo_code",
         "cust_id",
         "source_timestamp",
-    )
+    ).sortWithinPartitions("ship_names", "film_url", "sales_rep", "promo_code", "cust_id")
 
 
 def relevant_sales(stage: DataFrame, keep_unmatched: bool = False) -> DataFrame:

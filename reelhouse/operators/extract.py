@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import dealt
 from reelhouse.schemas import EXTRACT_COLUMNS
 
 
@@ -27,10 +28,11 @@ def privacy_projection(sales: DataFrame) -> DataFrame:
 def distinct_extract(sales: DataFrame) -> DataFrame:
     """Distinct sales after the projection, so rows differing only in quantity or email collapse.
 
-    The distinct aggregates per task before the shuffle, so a group of many
-    copies of one sale is reduced map-side.
+    Few sales are copies, so combining them before the shuffle too would only fill the
+    memory of the tasks that scan. After it, a task holds a bounded number of sales, and
+    copies of one sale pass through it as one row.
     """
-    return privacy_projection(sales).distinct().select(*EXTRACT_COLUMNS)
+    return dealt(privacy_projection(sales).select(*EXTRACT_COLUMNS), sales.count(), *EXTRACT_COLUMNS).distinct()
 
 
 def distinct_posters(sales: DataFrame) -> DataFrame:

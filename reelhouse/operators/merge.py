@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.guards import fail_if
 from reelhouse.functions.text import trimmed_length
 from reelhouse.operators.antijoin import has_pattern, null_aware_anti_join, patterns_present
-from reelhouse.operators.joins import bounded_broadcast, materialize
+from reelhouse.operators.joins import bounded_broadcast, dealt, materialize
 from reelhouse.schemas import BATCH_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_KEY, WAREHOUSE_LIMITS, WAREHOUSE_NOT_NULL
 
 KEY = list(WAREHOUSE_KEY)
@@ -62,7 +62,8 @@ def insert_new(target: DataFrame, batch: DataFrame, load_date, flagged: bool = F
     already present gets no new row, by ``NOT IN`` rules.
 
     Rows of both tables meet by film and customer, where a target row with a NULL
-    poster blocks all posters, and then by key. ``versions`` adds the columns of
+    poster blocks all posters, and within that by key. They are sorted once for both, in
+    tasks of a bounded size, so both tables are counted first and should be stored. ``versions`` adds the columns of
     :func:`version_choices`, for :func:`refresh_on_version`, found on the way.
     """
     whole = has_pattern(KEY, 0)
@@ -74,9 +75,8 @@ def insert_new(target: DataFrame, batch: DataFrame, load_date, flagged: bool = F
     columns = [*WAREHOUSE_COLUMNS, "inserted"]
     both = old.where(placed).withColumn("blocked", F.lit(False))
     both = both.unionByName(_blocked_by_partial_keys(arriving.where(whole), partial).select(*columns, "blocked"))
+    both = dealt(both, target.count() + batch.count(), "film_name", "cust_id")
     buyer, key = (Window.partitionBy(*c) for c in (("film_name", "cust_id"), ("film_name", "cust_id", "poster_content")))
-    any_poster = F.max(~F.col("inserted") & F.col("poster_content").isNull()).over(buyer)
-    both = both.withColumn("blocked", F.col("blocked") | any_poster)
     both = both.withColumn("blocked", F.col("blocked") | F.max(~F.col("inserted")).over(key))
     if versions:
         pick = F.struct("price", "sales_rep", "promo_code").alias("pick")
@@ -85,6 +85,9 @@ def insert_new(target: DataFrame, batch: DataFrame, load_date, flagged: bool = F
         older = F.when(F.col("source_timestamp") < F.col("first.version"), candidate)
         both = both.withColumn("second", F.max(older).over(key))
         columns += CHOICES
+    # Last, since rows sorted by key are sorted by film and customer, too.
+    any_poster = F.max(~F.col("inserted") & F.col("poster_content").isNull()).over(buyer)
+    both = both.withColumn("blocked", F.col("blocked") | any_poster)
     rows = both.where(~F.col("inserted") | ~F.col("blocked")).select(*columns)
 
     others = old.where(~placed).unionByName(null_aware_anti_join(arriving.where(~whole), target.select(*KEY), KEY))

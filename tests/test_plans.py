@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelhouse import jobs, schemas
+from reelhouse.operators import joins
 from reelhouse.operators.extract import distinct_extract
 from reelhouse.operators.joins import materialize
 from reelhouse.operators.merge import merge_flagged
@@ -49,3 +50,12 @@ def test_merge_shuffles_the_table_and_the_batch_once(spark):
     merged = merge_flagged(materialize(target), batch, day)
     assert merged.count() == 3
     assert executed(merged).count("Exchange hashpartitioning") == 1
+
+
+def test_tasks_of_the_merge_stay_small_and_sort_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    day = dt.date(2024, 1, 1)
+    target = materialize(spark.createDataFrame([("A", day, "ship", None, "rep", "x", day, c, day) for c in range(5)], schemas.WAREHOUSE))
+    plan = executed(merge_flagged(target, target.drop("timestamp"), day))
+    assert plan.count("Sort [") == 1
+    assert plan.count("Exchange hashpartitioning") == plan.count(", 7), REPARTITION_BY_NUM") == 1
