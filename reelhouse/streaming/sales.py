@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators.enrich import relevant_sales, stage_sales
-from reelhouse.operators.extract import privacy_projection
-from reelhouse.operators.joins import bounded_broadcast
+from reelhouse.operators.extract import distinct_extract, privacy_projection
+from reelhouse.operators.joins import bounded_broadcast, materialize
 from reelhouse.operators.merge import warehouse_merge
 from reelhouse.sources import files
 from reelhouse.sources.versioned import CARRIED, VersionedTable
@@ -128,8 +128,8 @@ def streaming_merge(
     def merge(batch: DataFrame, epoch: int) -> None:
         if epoch <= published_epoch(warehouse, checkpoint):
             return
-        extract = privacy_projection(batch).distinct()
-        merged = warehouse_merge(warehouse.read_or_empty(), relevant_sales(stage_sales(extract, films, films_rows=films_rows)), load_date, film_dates)
+        staged = materialize(relevant_sales(stage_sales(distinct_extract(batch), films, films_rows=films_rows)))
+        merged = warehouse_merge(warehouse.read_or_empty(), staged, load_date, film_dates)
         warehouse.publish_marked(merged, f"{epoch_marker(checkpoint)}{epoch}")
 
     return (
