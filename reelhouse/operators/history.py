@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import dealt
 from reelhouse.schemas import WAREHOUSE_KEY
 
 VERSIONED = (*WAREHOUSE_KEY, "source_timestamp", "price", "sales_rep", "promo_code")
@@ -15,10 +16,11 @@ def version_history(warehouse: DataFrame, batch: DataFrame) -> DataFrame:
 
     ``valid_to`` is the key's next version date, NULL for its latest. Of rows that share key
     and date the one with the greatest price counts, then sales_rep, then promo_code, NULLs
-    last. Rows without a whole key or a date are left out. Copies are combined before the
-    shuffle, so a key brings one row per date to the window, however often it was sold.
+    last. Rows without a whole key or a date are left out. One shuffle on the key serves the
+    dates and the periods. Both tables are counted first and should be stored.
     """
     rows = warehouse.select(*VERSIONED).unionByName(batch.select(*VERSIONED)).dropna(subset=[*WAREHOUSE_KEY, "source_timestamp"])
+    rows = dealt(rows, warehouse.count() + batch.count(), *WAREHOUSE_KEY)
     versions = rows.groupBy(*WAREHOUSE_KEY, F.col("source_timestamp").alias("valid_from")).agg(
         F.max(F.struct("price", "sales_rep", "promo_code")).alias("held")
     )

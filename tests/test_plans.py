@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelhouse import jobs, schemas
-from reelhouse.operators import joins
+from reelhouse.operators import history, joins
 from reelhouse.operators.extract import distinct_extract
 from reelhouse.operators.joins import materialize
 from reelhouse.operators.merge import merge_flagged
@@ -59,3 +59,12 @@ def test_tasks_of_the_merge_stay_small_and_sort_once(spark, monkeypatch):
     plan = executed(merge_flagged(target, target.drop("timestamp"), day))
     assert plan.count("Sort [") == 1
     assert plan.count("Exchange hashpartitioning") == plan.count(", 7), REPARTITION_BY_NUM") == 1
+
+
+def test_distinct_and_history_shuffle_once_into_small_tasks(spark, small_dir, monkeypatch):
+    sales = read_sales(spark, f"{small_dir}/poster_sales.parquet")
+    monkeypatch.setattr(joins, "TASK_ROWS", sales.count() // 5)
+    warehouse = jobs.table_scan(spark, small_dir).limit(10)
+    for plan in executed(distinct_extract(sales)), executed(history.version_history(warehouse, warehouse)):
+        assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 1
+    assert distinct_extract(sales).rdd.getNumPartitions() > 5
