@@ -32,8 +32,9 @@ def load_reconciliation(warehouse: DataFrame, batch: DataFrame) -> DataFrame:
     """Per film and poster of either table, the customers a load missed, left outdated or no longer finds.
 
     ``batch`` holds the source's sales per film. A customer is outdated when the warehouse
-    has them, but not with their latest version in the source. Three aggregates that all
-    combine before their shuffle; the tables are not joined, so NULL names need no care.
+    has them, but not with their latest version in the source. One shuffle on film, poster and
+    customer serves versions and customers; the tables are not joined, so NULL names need no
+    care. Both tables are counted first and should be stored.
     """
     key = ["film_name", "poster_content"]
 
@@ -41,8 +42,8 @@ def load_reconciliation(warehouse: DataFrame, batch: DataFrame) -> DataFrame:
         sides = [F.lit(in_source).alias("in_source"), F.lit(not in_source).alias("in_warehouse")]
         return df.select(*key, "cust_id", F.col("source_timestamp").alias("version"), *sides)
 
-    versions = tagged(warehouse, False).unionByName(tagged(batch, True)).groupBy(*key, "cust_id", "version")
-    versions = versions.agg(F.max("in_source").alias("in_source"), F.max("in_warehouse").alias("in_warehouse"))
+    rows = dealt(tagged(warehouse, False).unionByName(tagged(batch, True)), warehouse.count() + batch.count(), *key, "cust_id")
+    versions = rows.groupBy(*key, "cust_id", "version").agg(F.max("in_source").alias("in_source"), F.max("in_warehouse").alias("in_warehouse"))
     customers = versions.groupBy(*key, "cust_id").agg(
         F.max("in_source").alias("in_source"),
         F.max("in_warehouse").alias("in_warehouse"),
