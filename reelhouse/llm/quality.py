@@ -27,6 +27,8 @@ RIDGE = 1e-3
 BINS = 1000
 # Partitions that the sums of all others are brought to before the driver adds them.
 SUMS = 32
+# Rows whose words or features a task holds at once.
+SLICE = 500
 
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\f\v", b"\n", b".,;:?'\"()-", b"!", b"|", b"#$%&*@^~=<>{}[]\\+_", b"/`")
 _CLASS = np.zeros(256, np.int64)
@@ -43,8 +45,17 @@ class QualityModel(NamedTuple):
     chances: np.ndarray
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
+
+
 def statistics(texts: pa.Array) -> np.ndarray:
     """A row of ``STATISTICS`` per text; all are 0 for null and empty texts."""
+    parts = [_statistics(texts.slice(at, SLICE)) for at in range(0, len(texts), SLICE)]
+    return np.concatenate([np.zeros((0, len(STATISTICS))), *parts])
+
+
+def _statistics(texts: pa.Array) -> np.ndarray:
     data, offsets = buffers(texts)
     hashes, at = words(texts)
     out = np.zeros((len(texts), len(STATISTICS)))
@@ -94,9 +105,8 @@ def _summed(rows: DataFrame, part, length: int) -> np.ndarray:
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(length)
-        for batch in batches:
-            if batch.num_rows:
-                total += part(_matrix(batch.column(0)), batch.column(1).to_numpy())
+        for batch in _slices(batches):
+            total += part(_matrix(batch.column(0)), batch.column(1).to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +165,7 @@ def score_quality(rows: DataFrame, model: QualityModel) -> DataFrame:
     """Every row of ``rows(id, statistics)`` with the ``score``, the chance from 0 to 1 that its label is 1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             raw = _features(_matrix(batch.column(1)), model.mean, model.spread) @ model.weights
             score = np.interp(raw, model.edges, model.chances)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["id", "score"])

@@ -158,8 +158,10 @@ def _emit(size: int, percent: int, shards: int, borders: np.ndarray):
             owner = np.concatenate(owners)
             keys, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             band = (keys >> np.uint64(56)).astype(np.int64)
-            near = np.unique(np.stack([owner, owner[first][back], band[back]]), axis=1) if len(owner) else np.zeros((3, 0), int)
-            near = near[:, near[0] != near[1]]
+            lead = owner[first][back]
+            other = np.flatnonzero(owner != lead)
+            near = np.stack([owner[other], lead[other], band[back[other]]])
+            near = np.unique(near, axis=1) if len(other) else near
             at = np.searchsorted(near[0], np.arange(len(ids) + 1))
             count, set_a, set_b = zip(*facts)
             links = pa.StructArray.from_arrays([pa.array(ids[near[1]], pa.int64()), pa.array(near[2], pa.int64())], fields=list(near_type))

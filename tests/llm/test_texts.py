@@ -3,12 +3,14 @@
 import base64
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from reelhouse.llm import bpe, personal, queries, webpages
+from reelhouse.llm import bpe, personal, quality, queries, webpages
 from reelhouse.llm.language import fit_languages, identify_languages
 from reelhouse.llm.urls import Rule, judge_urls
 from tests.llm import brute
@@ -192,3 +194,13 @@ def test_quality_of_held_out_documents(spark, medium_dir):
         own = [r.predicted == quality for r in rows if r.quality == quality]
         assert sum(own) >= 0.9 * len(own) > 0
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_memory_of_statistics_does_not_follow_the_batch():
+    texts = pa.array([f"text {k} made up for the test " * 20 for k in range(10_000)])
+    tracemalloc.start()
+    found = quality.statistics(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape == (10_000, len(quality.STATISTICS)) and peak < 30e6
+    assert np.array_equal(found[7000:7010], quality.statistics(texts.slice(7000, 10)))
