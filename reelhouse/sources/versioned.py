@@ -105,7 +105,8 @@ class VersionedTable:
     def publish_marked(self, df: DataFrame, *markers: str) -> str:
         """Like :meth:`publish`, also leaving the named marker files in the version before it is complete."""
         _, path = self._next_path()
-        conform(df, self.schema).write.mode("errorifexists").parquet(path)
+        with files.small_scans(self.spark):
+            conform(df, self.schema).write.mode("errorifexists").parquet(path)
         for marker in {*markers, *self.carried()}:
             files.touch(self.spark, f"{path}/{marker}")
         files.touch(self.spark, f"{path}/{COMPLETE}")

@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from reelhouse import schemas
+from reelhouse.operators.joins import materialize
 from reelhouse.plans.source_tables import SourceRuleViolation, append_rows, bootstrap_tables
+from reelhouse.sources import files
 from reelhouse.sources.tables import SchemaMismatch, read_declared, read_sales
 from reelhouse.sources.versioned import VersionedTable
 
@@ -71,3 +73,18 @@ def test_bootstrap_creates_seeds_once(spark, tmp_path):
     assert len(bootstrap_tables(spark, sales, warehouse, [ROW]).collect()) == 1
     assert len(bootstrap_tables(spark, sales, warehouse, [ROW]).collect()) == 1
     assert warehouse.read().count() == 0
+
+
+def test_writing_tasks_read_a_bounded_part_of_a_table(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    path = str(tmp_path / "t")
+    spark.range(0, 16000, 1, 16).write.parquet(path)
+    monkeypatch.setattr(files, "SCAN_BYTES", 1 << 12)
+    rows = spark.read.parquet(path).select("id", F.spark_partition_id().alias("task"))
+    table = VersionedTable(spark, str(tmp_path / "v"), rows.schema)
+    table.publish(rows)
+    for stored in (materialize(rows), table.read()):
+        assert stored.count() == 16000
+        assert stored.groupBy("task").count().agg(F.max("count")).first()[0] <= 1000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
